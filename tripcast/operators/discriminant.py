@@ -10,15 +10,20 @@ column expressions (3 features) or as a NumPy matrix applied per Arrow batch
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.classes import TRIP_CLASSES
 
+# Task-side helpers travel with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOTALS = ["purchase", "refund", "lines"]
 
 
