@@ -31,6 +31,14 @@ def department_vocabulary(visit_table: DataFrame) -> list[str]:
     return [r["d"] for r in rows]
 
 
+def shared_department_vocabulary(lines: DataFrame) -> list[str]:
+    """Sorted departments found in both exports, from one aggregate over the lines."""
+    rows = (lines.where(F.col("department_description").isNotNull()).groupBy("department_description")
+            .agg(F.countDistinct("split").alias("_s")).where(F.col("_s") == 2)
+            .orderBy("department_description").collect())
+    return [r[0] for r in rows]
+
+
 def department_counts(visit_table: DataFrame, vocab: list[str], out_col: str = "dept_vec") -> DataFrame:
     tokens = F.flatten(F.transform("department_lines",
                                    lambda x: F.array_repeat(x["department"], x["lines"].cast("int"))))
@@ -44,7 +52,7 @@ def department_counts(visit_table: DataFrame, vocab: list[str], out_col: str = "
 def assemble(df: DataFrame, numeric: list[str], blocks: list[str], out_col: str = "features") -> DataFrame:
     filled = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric})
     return VectorAssembler(inputCols=[*numeric, *blocks], outputCol=out_col,
-                           handleInvalid="keep").transform(filled)
+                           handleInvalid="error").transform(filled)
 
 
 def base_features(visit_table: DataFrame, vocab: list[str]) -> tuple[DataFrame, list[str]]:

@@ -64,3 +64,66 @@ def standardize_visit_totals(spark: SparkSession, base: str) -> DataFrame:
     from tripcast.plans.summaries import visit_measures
     m = visit_measures(spark, base)
     return m.select("visit_number", *X.standardized_columns(m, ["purchase", "refund", "lines"]))
+
+
+def _field_arrays(block: DataFrame, value: str, fields: list[str], prefix: str) -> DataFrame:
+    """Turn a long (split, visit, item_field, array) block into one array column per field."""
+    return block.groupBy("split", "visit_number").agg(
+        *[F.first(F.when(F.col("item_field") == f, F.col(value)), ignorenulls=True).alias(f"{prefix}{f}")
+          for f in fields])
+
+
+def training_table(spark: SparkSession, base: str) -> DataFrame:
+    """The per-visit model matrix: visit table and weekend flag, left-joined to every feature block.
+
+    Label-derived blocks are fitted on the labelled export and applied to both.
+    """
+    from tripcast.functions.classes import TRIP_CLASSES
+    from tripcast.functions.weekday import weekend_flag
+
+    coded = _load.lines(spark, base, by_visit=True, codes=True)
+    train = _load.only(coded, "train")
+    table = X.build_visit_table(coded)
+    counts = coded.groupBy("split", "visit_number").agg(F.count(F.lit(1)).alias("lines"))
+    table = table.join(counts, ["split", "visit_number"]).withColumn("weekend", weekend_flag(F.col("weekday")))
+    affinity = X.class_affinity(coded, X.class_staples(train, X.bulk_items(coded)))
+    aff = _field_arrays(affinity, "scores", list(X.AFFINITY_FIELDS), "affinity_")
+    excl = X.exclusive_class_units(X.exclusive_item_features(coded, X.exclusive_item_list(train)))
+    exc = _field_arrays(excl, "units", list(X.EXCLUSIVE_FIELDS), "exclusive_")
+    shares = X.department_shares(coded).groupBy("split", "visit_number").agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("measure") == m, F.struct(
+            F.col("department_description").alias("department"), F.col("share"))))).alias(f"{m}_shares")
+          for m in ("purchase", "refund")])
+    rates = X.fineline_class_rates(coded, X.fineline_rates(train)).withColumnRenamed("rates", "fineline_rates")
+    dominant = X.dominant_company_features(coded, X.dominant_companies(train)).withColumnRenamed(
+        "units", "dominant_units")
+    keys = ["split", "visit_number"]
+    out = (table.join(aff, keys, "left").join(exc, keys, "left").join(shares, keys, "left")
+           .join(rates, keys, "left").join(dominant, keys, "left"))
+    zeros = F.array(*[F.lit(0).cast("bigint")] * len(TRIP_CLASSES))
+    return out.select(
+        *keys, "trip_type", "weekday", "weekday_index", "weekend", "purchase", "refund", "lines",
+        "department_lines",
+        *[F.coalesce(F.col(f"affinity_{f}"), zeros).alias(f"affinity_{f}") for f in X.AFFINITY_FIELDS],
+        *[F.coalesce(F.col(f"exclusive_{f}"), zeros).alias(f"exclusive_{f}") for f in X.EXCLUSIVE_FIELDS],
+        *[F.coalesce(F.col(f"{m}_shares"), F.array().cast("array<struct<department:string,share:double>>"))
+          .alias(f"{m}_shares") for m in ("purchase", "refund")],
+        "fineline_rates", "dominant_units")
+
+
+def visit_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """One sparse vector per visit from the narrow columns and the count and class-score blocks."""
+    from tripcast.operators import vectors as V
+
+    table = training_table(spark, base)
+    vocab = V.shared_department_vocabulary(_load.lines(spark, base))
+    df = V.department_counts(table, vocab)
+    blocks = ["dept_vec"]
+    from pyspark.ml.functions import array_to_vector
+    arrays = ([f"affinity_{f}" for f in X.AFFINITY_FIELDS] + [f"exclusive_{f}" for f in X.EXCLUSIVE_FIELDS]
+              + ["fineline_rates", "dominant_units"])
+    for a in arrays:
+        df = df.withColumn(f"_v_{a}", array_to_vector(F.transform(a, lambda v: v.cast("double"))))
+        blocks.append(f"_v_{a}")
+    df = V.assemble(df, ["purchase", "refund", "weekday_index", "weekend", "lines"], blocks)
+    return df.select("split", "visit_number", "trip_type", "features")
