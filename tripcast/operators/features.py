@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.classes import TRIP_CLASSES
 from tripcast.functions.items import explode_items
 from tripcast.functions.quantities import bigint_sum, purchase, refund
-from tripcast.functions.weekday import canonical_weekday, day_index
+from tripcast.functions.weekday import canonical_weekday, day_index, day_name
 
 AFFINITY_FIELDS = {
     "department_description": "department_description",
@@ -60,10 +60,9 @@ def build_visit_table(lines: DataFrame) -> DataFrame:
     head = lines.groupBy("split", "visit_number").agg(
         F.min("trip_type").alias("trip_type"),
         bigint_sum(purchase(q)).alias("purchase"), bigint_sum(refund(q)).alias("refund"),
-        F.min_by("weekday", "line_id").alias("_raw"))
-    day = canonical_weekday(F.col("_raw"))
+        F.min_by(day_index(canonical_weekday(F.col("weekday"))), F.col("line_id")).alias("weekday_index"))
     head = head.select("split", "visit_number", "trip_type", "purchase", "refund",
-                       day.alias("weekday"), day_index(day).alias("weekday_index"))
+                       day_name(F.col("weekday_index")).alias("weekday"), "weekday_index")
     shared = shared_values(lines, "department_description")
     dept = (lines.join(shared, "department_description", "left_semi")
             .groupBy("split", "visit_number", "department_description").agg(F.count(F.lit(1)).alias("lines")))
@@ -103,26 +102,44 @@ def product_cross_bag(coded: DataFrame, vocabulary: DataFrame) -> DataFrame:
                  .select("split", "visit_number", "cross", "cross_code", "lines")
 
 
-def bulk_items(coded: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS) -> DataFrame:
-    """Items whose mean units bought per line reach the bulk bar in either export."""
-    long = explode_items(coded.withColumn("_p", purchase(F.col("scan_count"))), fields, keep=["split", "_p"])
-    means = long.groupBy("item_field", "item").agg(
-        F.avg(F.when(F.col("split") == "train", F.col("_p"))).alias("train_mean"),
-        F.avg(F.when(F.col("split") == "test", F.col("_p"))).alias("test_mean"))
+def item_class_stats(coded: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS) -> DataFrame:
+    """Units bought and lines with a quantity per (split, class, item field, item): one aggregate
+    that serves both the bulk test and the staple test."""
+    long = explode_items(coded.withColumn("_p", purchase(F.col("scan_count"))), fields,
+                         keep=["split", "trip_type", "_p"])
+    return long.groupBy("split", "trip_type", "item_field", "item").agg(
+        F.sum("_p").alias("_units"), F.count("_p").alias("_n"))
+
+
+def bulk_from_stats(stats: DataFrame) -> DataFrame:
+    per = stats.groupBy("item_field", "item").agg(
+        (F.sum(F.when(F.col("split") == "train", F.col("_units")))
+         / F.sum(F.when(F.col("split") == "train", F.col("_n")))).alias("train_mean"),
+        (F.sum(F.when(F.col("split") == "test", F.col("_units")))
+         / F.sum(F.when(F.col("split") == "test", F.col("_n")))).alias("test_mean"))
     bar = F.lit(BULK_DEFAULT)
     for field, value in BULK_THRESHOLDS.items():
         bar = F.when(F.col("item_field") == field, F.lit(value)).otherwise(bar)
-    return means.where((F.col("train_mean") >= bar) | (F.col("test_mean") >= bar))
+    return per.where((F.col("train_mean") >= bar) | (F.col("test_mean") >= bar))
+
+
+def bulk_items(coded: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS) -> DataFrame:
+    """Items whose mean units bought per line reach the bulk bar in either export."""
+    return bulk_from_stats(item_class_stats(coded, fields))
+
+
+def staples_from_stats(stats: DataFrame, bulk: DataFrame, min_mean: float = STAPLE_MIN_MEAN) -> DataFrame:
+    train = stats.where(F.col("split") == "train").join(bulk.select("item_field", "item"),
+                                                         ["item_field", "item"], "left_anti")
+    return (train.groupBy("item_field", "trip_type", "item")
+            .agg((F.sum("_units") / F.sum("_n")).alias("mean_purchase"))
+            .where(F.col("mean_purchase") >= min_mean))
 
 
 def class_staples(coded_train: DataFrame, bulk: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS,
                   min_mean: float = STAPLE_MIN_MEAN) -> DataFrame:
     """(field, class, item) whose labelled lines of non-bulk items buy at least min_mean units on average."""
-    long = explode_items(coded_train.withColumn("_p", purchase(F.col("scan_count"))), fields,
-                         keep=["trip_type", "_p"])
-    long = long.join(bulk.select("item_field", "item"), ["item_field", "item"], "left_anti")
-    return (long.groupBy("item_field", "trip_type", "item").agg(F.avg("_p").alias("mean_purchase"))
-            .where(F.col("mean_purchase") >= min_mean))
+    return staples_from_stats(item_class_stats(coded_train.where(F.col("split") == "train"), fields), bulk, min_mean)
 
 
 def _class_masks(table: DataFrame, keys: list[str]) -> DataFrame:
@@ -135,22 +152,26 @@ def class_affinity(coded: DataFrame, staples: DataFrame, fields: dict[str, str]
     """Units each visit bought from each class's staple list, per item field (38 scores, all visits).
 
     Lines are reduced to (visit, item) first and joined to one class mask per
-    item, so a line matching many classes is not copied per class.
+    item, so a line matching many classes is not copied per class.  Null items
+    stay in the reduction (they match no mask), so every visit keeps a row per
+    field without a separate list of visits.
     """
     long = explode_items(coded.withColumn("_p", purchase(F.col("scan_count"))), fields,
-                         keep=["split", "visit_number", "_p"])
+                         keep=["split", "visit_number", "_p"], drop_null=False)
     per_item = long.groupBy("split", "visit_number", "item_field", "item").agg(F.sum("_p").alias("_u"))
-    masked = per_item.join(_class_masks(staples, ["item_field", "item"]), ["item_field", "item"])
+    masked = per_item.join(_class_masks(staples, ["item_field", "item"]), ["item_field", "item"], "left")
+    k = len(TRIP_CLASSES)
     scores = masked.groupBy("split", "visit_number", "item_field").agg(
-        *[F.sum(F.col("_u") * F.col("_mask")[i]).alias(f"_s{i}") for i in range(len(TRIP_CLASSES))])
-    scores = scores.select("split", "visit_number", "item_field",
-                           F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("bigint")
-                                     for i in range(len(TRIP_CLASSES))]).alias("scores"))
-    grid = all_visits(coded).select("split", "visit_number",
-                                    F.explode(F.array(*[F.lit(f) for f in fields])).alias("item_field"))
-    zeros = F.array(*[F.lit(0).cast("bigint")] * len(TRIP_CLASSES))
-    return grid.join(scores, ["split", "visit_number", "item_field"], "left").select(
-        "split", "visit_number", "item_field", F.coalesce(F.col("scores"), zeros).alias("scores"))
+        *[F.sum(F.col("_u") * F.col("_mask")[i]).alias(f"_s{i}") for i in range(k)])
+    return scores.select("split", "visit_number", "item_field",
+                         F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("bigint") for i in range(k)])
+                         .alias("scores"))
+
+
+def class_affinity_job(coded: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS) -> DataFrame:
+    """Bulk items and staples from one shared aggregate, then the affinity scores of every visit."""
+    stats = item_class_stats(coded, fields)
+    return class_affinity(coded, staples_from_stats(stats, bulk_from_stats(stats)), fields)
 
 
 def exclusive_item_list(coded_train: DataFrame, fields: dict[str, str] = EXCLUSIVE_FIELDS) -> DataFrame:
@@ -197,17 +218,15 @@ def fineline_rates(coded_train: DataFrame) -> DataFrame:
 
 def fineline_class_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Mean class rate over each visit's lines with a fineline seen in training (0 when none)."""
-    per_fine = (lines.where(F.col("fineline_number").isNotNull())
-                .groupBy("split", "visit_number", "fineline_number").agg(F.count(F.lit(1)).alias("_n")))
-    joined = per_fine.join(rates, "fineline_number")
+    per_fine = lines.groupBy("split", "visit_number", "fineline_number").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_fine.join(rates, "fineline_number", "left")
     k = len(TRIP_CLASSES)
+    seen = F.col("_rates").isNotNull()
     agg = joined.groupBy("split", "visit_number").agg(
-        F.sum("_n").alias("_lines"), *[F.sum(F.col("_n") * F.col("_rates")[i]).alias(f"_s{i}") for i in range(k)])
-    agg = agg.select("split", "visit_number",
-                     F.array(*[(F.col(f"_s{i}") / F.col("_lines")) for i in range(k)]).alias("rates"))
-    zeros = F.array(*[F.lit(0.0)] * k)
-    return all_visits(lines).join(agg, ["split", "visit_number"], "left").select(
-        "split", "visit_number", F.coalesce(F.col("rates"), zeros).alias("rates"))
+        F.sum(F.when(seen, F.col("_n"))).alias("_lines"),
+        *[F.sum(F.col("_n") * F.col("_rates")[i]).alias(f"_s{i}") for i in range(k)])
+    return agg.select("split", "visit_number", F.array(
+        *[F.coalesce(F.col(f"_s{i}") / F.col("_lines"), F.lit(0.0)) for i in range(k)]).alias("rates"))
 
 
 def dominant_companies(coded_train: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
@@ -221,15 +240,12 @@ def dominant_companies(coded_train: DataFrame, share: float = DOMINANT_SHARE) ->
 
 
 def dominant_company_features(coded: DataFrame, dominant: DataFrame) -> DataFrame:
-    per_company = (coded.where(F.col("company_code") != "missing")
-                   .groupBy("split", "visit_number", "company_code")
+    per_company = (coded.groupBy("split", "visit_number", "company_code")
                    .agg(bigint_sum(purchase(F.col("scan_count"))).alias("_u")))
-    joined = per_company.join(dominant, "company_code")
+    joined = per_company.join(dominant, "company_code", "left")
     agg = joined.groupBy("split", "visit_number").agg(
         _class_array(lambda c: F.sum(F.when(F.col("trip_type") == c, F.col("_u"))), "bigint").alias("units"))
-    zeros = F.array(*[F.lit(0).cast("bigint")] * len(TRIP_CLASSES))
-    return all_visits(coded).join(agg, ["split", "visit_number"], "left").select(
-        "split", "visit_number", F.coalesce(F.col("units"), zeros).alias("units"))
+    return agg
 
 
 def exclusive_class_units(exclusive_long: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import barcodes as B
 from tripcast.functions.quantities import purchase, refund, total
-from tripcast.functions.weekday import canonical_weekday, day_index, weekend_flag
+from tripcast.functions.weekday import canonical_weekday, day_index, day_name, weekend_flag
 
 
 def with_codes(lines: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def null_line_report(lines: DataFrame) -> DataFrame:
 def visit_weekday_codes(lines: DataFrame) -> DataFrame:
     """Day of each visit, taken from its lowest line_id, as name, ordinals and weekend flag."""
     visits = lines.groupBy("split", "visit_number").agg(
-        F.min_by("weekday", "line_id").alias("_raw"))
-    day = canonical_weekday(F.col("_raw"))
+        F.min_by(day_index(canonical_weekday(F.col("weekday"))), F.col("line_id")).alias("_di"))
+    day = day_name(F.col("_di"))
     return visits.select(
         "split", "visit_number", day.alias("weekday"),
         day_index(day).alias("day_index"), (day_index(day) - 1).alias("day_index0"),

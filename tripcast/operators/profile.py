@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import barcodes as B
 from tripcast.functions.quantities import bigint_sum, purchase
-from tripcast.functions.weekday import canonical_weekday
+from tripcast.functions.weekday import canonical_weekday, day_index, day_name
 from tripcast.operators import ranking
 
 
@@ -164,9 +164,10 @@ def weekday_runs(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     lag() and the run numbering are computed per visit-number range and
     stitched across range edges, so no task holds the whole order.
     """
-    visits = (lines.groupBy("visit_number").agg(F.min_by("weekday", "line_id").alias("_raw"))
-              .select("visit_number", canonical_weekday(F.col("_raw")).alias("weekday"))
-              .where(F.col("weekday").isNotNull()))
+    visits = (lines.groupBy("visit_number")
+              .agg(F.min_by(day_index(canonical_weekday(F.col("weekday"))), F.col("line_id")).alias("_di"))
+              .where(F.col("_di").isNotNull())
+              .select("visit_number", day_name(F.col("_di")).alias("weekday")))
     bucket = ranking.quantile_bucket(visits, "visit_number", buckets)
     with_prev = ranking.previous_value(visits, "visit_number", "weekday", bucket, "_prev")
     starts = with_prev.withColumn(

@@ -10,13 +10,16 @@ from tripcast.sources.scans import scan_lines
 
 
 def lines(spark: SparkSession, base: str, splits=("train", "test"), by_visit: bool = False,
-          codes: bool = False) -> DataFrame:
-    df = scan_lines(spark, base, splits, by_visit=by_visit)
+          codes: bool = False, columns: list[str] | None = None) -> DataFrame:
+    if columns is not None and codes and "upc" not in columns:
+        columns = [*columns, "upc"]
+    df = scan_lines(spark, base, splits, by_visit=by_visit, columns=columns)
     return with_codes(df) if codes else df
 
 
-def train_lines(spark: SparkSession, base: str, by_visit: bool = False, codes: bool = False) -> DataFrame:
-    return lines(spark, base, ("train",), by_visit=by_visit, codes=codes)
+def train_lines(spark: SparkSession, base: str, by_visit: bool = False, codes: bool = False,
+                columns: list[str] | None = None) -> DataFrame:
+    return lines(spark, base, ("train",), by_visit=by_visit, codes=codes, columns=columns)
 
 
 def only(df: DataFrame, split: str) -> DataFrame:

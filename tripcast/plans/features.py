@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tripcast.operators import features as X
 from tripcast.plans import _load
 
+VISIT_COLUMNS = ["trip_type", "weekday", "scan_count", "department_description"]
+ITEM_COLUMNS = ["trip_type", "scan_count", "department_description", "fineline_number", "upc"]
+
 
 def build_visit_table(spark: SparkSession, base: str) -> DataFrame:
-    return X.build_visit_table(_load.lines(spark, base, by_visit=True))
+    return X.build_visit_table(_load.lines(spark, base, by_visit=True, columns=VISIT_COLUMNS))
 
 
 def fineline_bag(spark: SparkSession, base: str) -> DataFrame:
-    return X.fineline_bag(_load.lines(spark, base, by_visit=True))
+    return X.fineline_bag(_load.lines(spark, base, by_visit=True, columns=["fineline_number"]))
 
 
 def product_cross_vocabulary(spark: SparkSession, base: str) -> DataFrame:
@@ -22,7 +25,7 @@ def product_cross_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_cross_bag(spark: SparkSession, base: str) -> DataFrame:
-    coded = _load.lines(spark, base, by_visit=True, codes=True)
+    coded = _load.lines(spark, base, by_visit=True, codes=True, columns=["department_description"])
     return X.product_cross_bag(coded, X.cross_vocabulary(coded))
 
 
@@ -36,18 +39,16 @@ def class_staples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_affinity_features(spark: SparkSession, base: str) -> DataFrame:
-    coded = _load.lines(spark, base, by_visit=True, codes=True)
-    staples = X.class_staples(_load.only(coded, "train"), X.bulk_items(coded))
-    return X.class_affinity(coded, staples)
+    return X.class_affinity_job(_load.lines(spark, base, by_visit=True, codes=True, columns=ITEM_COLUMNS))
 
 
 def exclusive_item_features(spark: SparkSession, base: str) -> DataFrame:
-    coded = _load.lines(spark, base, by_visit=True, codes=True)
+    coded = _load.lines(spark, base, by_visit=True, codes=True, columns=ITEM_COLUMNS)
     return X.exclusive_item_features(coded, X.exclusive_item_list(_load.only(coded, "train")))
 
 
 def department_shares(spark: SparkSession, base: str) -> DataFrame:
-    return X.department_shares(_load.lines(spark, base, by_visit=True))
+    return X.department_shares(_load.lines(spark, base, by_visit=True, columns=["scan_count", "department_description"]))
 
 
 def fineline_class_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +87,7 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
     table = X.build_visit_table(coded)
     counts = coded.groupBy("split", "visit_number").agg(F.count(F.lit(1)).alias("lines"))
     table = table.join(counts, ["split", "visit_number"]).withColumn("weekend", weekend_flag(F.col("weekday")))
-    affinity = X.class_affinity(coded, X.class_staples(train, X.bulk_items(coded)))
+    affinity = X.class_affinity_job(coded)
     aff = _field_arrays(affinity, "scores", list(X.AFFINITY_FIELDS), "affinity_")
     excl = X.exclusive_class_units(X.exclusive_item_features(coded, X.exclusive_item_list(train)))
     exc = _field_arrays(excl, "units", list(X.EXCLUSIVE_FIELDS), "exclusive_")

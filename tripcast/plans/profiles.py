@@ -45,7 +45,7 @@ def missing_by_class(spark: SparkSession, base: str) -> DataFrame:
 
 
 def barcode_length_profile(spark: SparkSession, base: str) -> DataFrame:
-    return P.barcode_length_profile(_load.lines(spark, base))
+    return P.barcode_length_profile(_load.lines(spark, base, columns=["upc"]))
 
 
 def basket_size_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +65,7 @@ def fineline_department_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekday_runs(spark: SparkSession, base: str) -> DataFrame:
-    return P.weekday_runs(_load.lines(spark, base))
+    return P.weekday_runs(_load.lines(spark, base, columns=["weekday"]))
 
 
 def class_outlier_visits(spark: SparkSession, base: str) -> DataFrame:

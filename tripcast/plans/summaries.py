@@ -12,7 +12,7 @@ ITEM_FIELDS = {"department_description": "department_description", "fineline_num
 
 
 def visit_totals(spark: SparkSession, base: str) -> DataFrame:
-    return A.visit_totals(_load.lines(spark, base, by_visit=True))
+    return A.visit_totals(_load.lines(spark, base, by_visit=True, columns=["scan_count"]))
 
 
 def visit_attributes(spark: SparkSession, base: str) -> DataFrame:
@@ -20,11 +20,11 @@ def visit_attributes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def visit_measures(spark: SparkSession, base: str) -> DataFrame:
-    return A.visit_measures(_load.train_lines(spark, base, by_visit=True))
+    return A.visit_measures(_load.train_lines(spark, base, by_visit=True, columns=["trip_type", "scan_count"]))
 
 
 def class_mean_units(spark: SparkSession, base: str) -> DataFrame:
-    return A.class_mean_units(_load.train_lines(spark, base, by_visit=True))
+    return A.class_mean_units(_load.train_lines(spark, base, by_visit=True, columns=["trip_type", "scan_count"]))
 
 
 def class_visit_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ def vocab_drift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def align_test_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    coded = _load.lines(spark, base, codes=True)
+    coded = _load.lines(spark, base, codes=True, columns=["department_description"])
     kept = V.align_vocab(coded, ["department_description", "company_code"])
     return kept.select("split", "line_id", "visit_number", "department_description", "company_code")
 

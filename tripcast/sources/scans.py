@@ -72,23 +72,35 @@ def raw_scans(spark: SparkSession, base: str, splits=("train", "test")) -> DataF
     return out
 
 
-def distinct_lines(df: DataFrame, by_visit: bool = False) -> DataFrame:
+def distinct_lines(df: DataFrame, by_visit: bool = False, strict: bool = False) -> DataFrame:
     """Keep each (split, line_id) once.
 
-    With ``by_visit`` the rows are first hash-partitioned by visit, so the
-    de-duplication and any later per-visit aggregation share one shuffle.
-    Copies are identical rows, so keying the de-duplication by visit as well
-    changes nothing.
+    Re-sent copies are identical rows, so a key-only ``distinct`` removes
+    them: a hash aggregate with map-side combining and no per-key buffers.
+    ``strict`` keys on (split, line_id) alone, for raw input that may break
+    that promise.  With ``by_visit`` the rows are first hash-partitioned by
+    visit, so the de-duplication and every later per-visit aggregation share
+    one shuffle.
     """
     if by_visit:
-        return (df.repartition("split", "visit_number")
-                  .dropDuplicates(["split", "visit_number", "line_id"]))
-    return df.dropDuplicates(["split", "line_id"])
+        df = df.repartition("split", "visit_number")
+        return df.dropDuplicates(["split", "visit_number", "line_id"]) if strict else df.distinct()
+    return df.dropDuplicates(["split", "line_id"]) if strict else df.distinct()
 
 
-def scan_lines(spark: SparkSession, base: str, splits=("train", "test"), by_visit: bool = False) -> DataFrame:
-    """The de-duplicated line table of the chosen exports."""
-    return distinct_lines(raw_scans(spark, base, splits), by_visit=by_visit)
+def scan_lines(spark: SparkSession, base: str, splits=("train", "test"), by_visit: bool = False,
+               columns: list[str] | None = None) -> DataFrame:
+    """The de-duplicated line table of the chosen exports.
+
+    With ``columns`` only those (plus split, line_id and visit_number) are
+    read and de-duplicated; since copies are identical rows, any projection
+    that keeps line_id de-duplicates exactly, and the scan stays pruned.
+    """
+    raw = raw_scans(spark, base, splits)
+    if columns is not None:
+        keep = ["split", "line_id", "visit_number"] + [c for c in columns if c not in ("split", "line_id", "visit_number")]
+        raw = raw.select(*keep)
+    return distinct_lines(raw, by_visit=by_visit)
 
 
 def read_trip_scores(spark: SparkSession, base: str) -> DataFrame:
