@@ -128,3 +128,24 @@ def visit_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
         blocks.append(f"_v_{a}")
     df = V.assemble(df, ["purchase", "refund", "weekday_index", "weekend", "lines"], blocks)
     return df.select("split", "visit_number", "trip_type", "features")
+
+
+def multi_field_bag(spark: SparkSession, base: str) -> DataFrame:
+    """Lines per visit over department, fineline and company together (missing values as 'MISSING')."""
+    from tripcast.operators import relational as R
+    coded = _load.lines(spark, base, by_visit=True, codes=True, columns=["department_description", "fineline_number"])
+    fields = {"department": "department_description", "fineline": "fineline_number", "company": "company_code"}
+    return R.multi_field_bag(coded, fields)
+
+
+def visit_features(spark: SparkSession, base: str) -> DataFrame:
+    """Narrow visit table: units bought and returned, label, seven day indicators and shared-department
+    line counts as columns (the department domain is small and fixed)."""
+    from tripcast.operators import relational as R
+    from tripcast.operators import vectors as V
+    lines = _load.lines(spark, base, by_visit=True, columns=VISIT_COLUMNS)
+    table = X.build_visit_table(lines)
+    bag = R.department_bag(table, V.shared_department_vocabulary(lines))
+    narrow = table.select("split", "visit_number", "trip_type", "purchase", "refund",
+                          *R.weekday_indicators(F.col("weekday")))
+    return narrow.join(bag, ["split", "visit_number"])
