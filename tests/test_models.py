@@ -81,3 +81,12 @@ def test_model_roundtrip(spark, sf001):
     assert all(r["prediction_before"] == r["prediction_after"] for r in rows)
     assert all(r["max_probability_gap"] <= 1e-12 for r in rows)
     assert rows[0]["params"] == sorted(rows[0]["params"])
+
+
+def test_boosting_round_curve_shape(spark, sf001):
+    from tripcast.plans import tuning
+    out = tuning.boosting_round_curve(spark, sf001, params=GB.BoosterParams(rounds=4, depth=2)).collect()
+    assert [r["round"] for r in out] == [1, 2, 3, 4]
+    assert sum(r["best"] for r in out) == 1
+    assert out[0]["mean_log_loss"] < math.log(38)
+    assert all(r["std_log_loss"] >= 0 for r in out)
