@@ -90,3 +90,17 @@ def test_boosting_round_curve_shape(spark, sf001):
     assert sum(r["best"] for r in out) == 1
     assert out[0]["mean_log_loss"] < math.log(38)
     assert all(r["std_log_loss"] >= 0 for r in out)
+
+
+def test_one_vs_rest_scores_rank_each_class(spark, sf01):
+    from tripcast.functions.classes import TRIP_CLASSES
+    scores = models.one_vs_rest(spark, sf01).persist()
+    train, _, _, _ = models._parts(spark, sf01)
+    big = {r["trip_type"] for r in train.groupBy("trip_type").count().where("count >= 30").collect()}
+    wide = scores.groupBy("visit_number", "trip_type").pivot("trip_class", TRIP_CLASSES).agg(F.first("score"))
+    probs = F.array(*[F.coalesce(F.col(str(c)), F.lit(-1e300)) for c in TRIP_CLASSES])
+    auc = {r["trip_class"]: r["auc"] for r in MT.roc_auc(wide.select("visit_number", "trip_type",
+                                                                     probs.alias("probabilities"))).collect()}
+    checked = [c for c in auc if c in big]
+    assert checked
+    assert all(auc[c] > 0.5 for c in checked), {c: auc[c] for c in checked if auc[c] <= 0.5}
