@@ -104,3 +104,15 @@ def test_one_vs_rest_scores_rank_each_class(spark, sf01):
     checked = [c for c in auc if c in big]
     assert checked
     assert all(auc[c] > 0.5 for c in checked), {c: auc[c] for c in checked if auc[c] <= 0.5}
+
+
+def test_validation_curve_small_settings(spark, sf001):
+    from tripcast.plans import tuning
+    out = tuning.validation_curve(spark, sf001, k=3, trees=[2, 4], depths=[2], rounds=[1, 2],
+                                  booster=GB.BoosterParams(depth=2)).collect()
+    keys = {(r["model"], r["param"], r["value"]) for r in out}
+    assert len(keys) == len(out) == 5
+    for r in out:
+        for c in ("train_mean", "valid_mean"):
+            assert 0 <= r[c] <= 1
+        assert r["train_std"] >= 0 and r["valid_std"] >= 0
