@@ -116,3 +116,12 @@ def test_validation_curve_small_settings(spark, sf001):
         for c in ("train_mean", "valid_mean"):
             assert 0 <= r[c] <= 1
         assert r["train_std"] >= 0 and r["valid_std"] >= 0
+
+
+def test_compare_feature_variants_small_settings(spark, sf001):
+    from tripcast.plans import tuning
+    out = tuning.compare_feature_variants(spark, sf001, k=2, trees=3, depth=3,
+                                          feature_sets=["totals", "all"],
+                                          resamplers=["none", "smote", "tomek", "oversample"]).collect()
+    assert len(out) == 8
+    assert all(0 <= r["mean_accuracy"] <= 1 and r["std_accuracy"] >= 0 for r in out)
