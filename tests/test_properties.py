@@ -52,3 +52,13 @@ def test_oversample_and_undersample_sizes(spark, sf001):
 def test_measures_match_totals(spark, sf001):
     m = summaries.visit_measures(spark, sf001)
     assert m.count() == _load.train_lines(spark, sf001).select("visit_number").distinct().count()
+
+
+def test_approx_cardinalities_within_bounds(spark, sf01):
+    from tripcast.plans import profiles
+    approx = {(r["split"], r["column_name"]): r for r in profiles.approx_column_cardinalities(spark, sf01).collect()}
+    exact = {(r["split"], r["column_name"]): r for r in profiles.column_cardinalities(spark, sf01).collect()}
+    assert approx.keys() == exact.keys()
+    for key, r in approx.items():
+        e = exact[key]["distinct_values"] - (1 if exact[key]["nulls"] > 0 else 0)
+        assert abs(r["approx_distinct"] - e) <= (2 if e < 40 else 0.05 * e), key

@@ -46,20 +46,19 @@ def column_cardinalities(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_column_cardinalities(raw: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per split and column; exact null counts over stored rows."""
-    out = None
-    for split in ("train", "test"):
-        cols = _split_columns(split, columns)
-        part = raw.where(F.col("split") == split)
-        agg = part.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(cols)],
-                       *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-        long = agg.select(F.inline(F.array(*[
-            F.struct(F.lit(split).alias("split"), F.lit(c).alias("column_name"),
-                     F.col(f"_d{i}").cast("bigint").alias("approx_distinct"),
-                     F.col(f"_n{i}").cast("bigint").alias("nulls"))
-            for i, c in enumerate(cols)])))
-        out = long if out is None else out.unionByName(long)
-    return out
+    """HyperLogLog++ distinct estimates per split and column; exact null counts over stored rows.
+
+    One grouped pass over both exports; every sketch merges map-side, so the
+    shuffle carries one fixed-size sketch per task and column.
+    """
+    agg = raw.groupBy("split").agg(
+        *[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)],
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    long = agg.select("split", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"),
+                 F.col(f"_n{i}").cast("bigint").alias("nulls"))
+        for i, c in enumerate(columns)])))
+    return long.where(~((F.col("split") == "test") & (F.col("column_name") == "trip_type")))
 
 
 def numeric_summary(lines: DataFrame, columns: list[str]) -> DataFrame:
