@@ -63,6 +63,23 @@ def read_export(spark: SparkSession, base: str, split: str, fmt: str = "parquet"
     return df.withColumn("split", F.lit(split)).select(*LINE_COLUMNS)
 
 
+def read_scans_csv(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """A headered CSV export with the split label; empty fields are null.
+
+    Code columns may be written as decimals (``1000.0``) by spreadsheet tools,
+    so they are read as DOUBLE and cast to their integer types.
+    """
+    labelled = split == "train"
+    target = SCAN_TRAIN_SCHEMA if labelled else SCAN_TEST_SCHEMA
+    loose = T.StructType([T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, (T.LongType, T.IntegerType))
+                                        else f.dataType) for f in target.fields])
+    df = spark.read.schema(loose).option("header", True).option("escape", '"').csv(path)
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    if not labelled:
+        df = df.withColumn("trip_type", F.lit(None).cast("int"))
+    return df.withColumn("split", F.lit(split)).select(*LINE_COLUMNS)
+
+
 def raw_scans(spark: SparkSession, base: str, splits=("train", "test")) -> DataFrame:
     """Both exports as stored (copies included), with a split column."""
     frames = [read_export(spark, base, s) for s in splits]
