@@ -129,11 +129,17 @@ def bulk_items(coded: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS) -> Da
 
 
 def staples_from_stats(stats: DataFrame, bulk: DataFrame, min_mean: float = STAPLE_MIN_MEAN) -> DataFrame:
-    train = stats.where(F.col("split") == "train").join(bulk.select("item_field", "item"),
-                                                         ["item_field", "item"], "left_anti")
-    return (train.groupBy("item_field", "trip_type", "item")
-            .agg((F.sum("_units") / F.sum("_n")).alias("mean_purchase"))
-            .where(F.col("mean_purchase") >= min_mean))
+    """Staples from the shared statistics.
+
+    The labelled rows are picked by conditional sums rather than a filter, so
+    this branch reads the very same aggregate as the bulk test and Spark
+    reuses its shuffle instead of scanning again.
+    """
+    is_train = F.col("split") == "train"
+    kept = stats.join(bulk.select("item_field", "item"), ["item_field", "item"], "left_anti")
+    return (kept.groupBy("item_field", "trip_type", "item")
+            .agg((F.sum(F.when(is_train, F.col("_units"))) / F.sum(F.when(is_train, F.col("_n")))).alias("mean_purchase"))
+            .where(F.col("trip_type").isNotNull() & (F.col("mean_purchase") >= min_mean)))
 
 
 def class_staples(coded_train: DataFrame, bulk: DataFrame, fields: dict[str, str] = AFFINITY_FIELDS,
