@@ -27,7 +27,7 @@ def tuning_subsample(visits: DataFrame, fraction: float = 0.1, seed: int = 42) -
 
 
 def _rank_by_draw(visits: DataFrame, seed: int, buckets: int | None) -> DataFrame:
-    n = buckets or ranking.default_buckets(visits)
+    n = buckets or ranking.BUCKETS
     d = visits.withColumn("_u", keyed_uniform(seed, F.col("visit_number")))
     return ranking.ranked(d, ["trip_type"], ["_u", "visit_number"], ranking.uniform_bucket(F.col("_u"), n))
 
