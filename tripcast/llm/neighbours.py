@@ -1,0 +1,47 @@
+"""Each row beside the next one in the order of a key, without sorting the table in one task."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_next(rows: DataFrame, key: str, ties: str, name: str = "next", per_range: int = 256,
+              most_ranges: int = 1 << 16) -> DataFrame:
+    """Add the next row in ascending ``key`` order as the struct ``name``; the last row is followed by the first.
+
+    Null keys come first; equal keys are ordered by ``ties``.  Rows are cut into ranges at keys found in the data, and
+    the row that opens a range is also sent to the range before it, so every row meets its successor in one shuffle.
+    """
+    rows = rows.withColumn("_at", F.col(key).cast("double"))
+    count, nulls = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col(key).isNull(), 1))).first()
+    ranges = min(most_ranges, count // per_range + 1)
+    shares = [i / ranges for i in range(ranges)]
+    bounds = rows.agg(F.percentile_approx("_at", shares, max(10_000, 4 * ranges))).first()[0] or []
+    bounds = sorted(set(bounds))[1:]
+    first = None if nulls else rows.agg(F.min(key)).first()[0]
+
+    lowest = float("-inf")
+    rows = rows.withColumn("_at", F.coalesce("_at", F.lit(-1.7e308)))
+    if bounds:
+        upto = Bucketizer(splits=[lowest, *bounds, float("inf")], inputCol="_at", outputCol="_upto")
+        rows = upto.transform(rows)
+    else:
+        rows = rows.withColumn("_upto", F.lit(0.0))
+    opens = F.lit(False)
+    if bounds:
+        import numpy as np
+
+        after = [float(np.nextafter(b, np.inf)) for b in bounds]
+        rows = Bucketizer(splits=[lowest, *after, float("inf")], inputCol="_at", outputCol="_below").transform(rows)
+        opens = F.col("_upto") != F.col("_below")
+    else:
+        rows = rows.withColumn("_below", F.lit(0.0))
+    place = lambda at, turn: F.struct(at.cast("int").alias("range"), F.lit(turn).alias("turn"))
+    copies = F.array(place(F.col("_upto"), 0), F.when(opens, place(F.col("_below"), 1)),
+                     F.when(F.col(key).eqNullSafe(F.lit(first)), place(F.lit(len(bounds)), 2)))
+    kept = [c for c in rows.columns if c not in ("_at", "_upto", "_below")]
+    rows = rows.select(F.struct(*kept).alias("row"), F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("to"))
+    order = Window.partitionBy("to.range").orderBy("to.turn", f"row.{key}", f"row.{ties}")
+    return rows.withColumn(name, F.lead("row").over(order)).where(F.col("to.turn") == 0).select("row.*", name)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import language, mixing, packing, sharding
+from tripcast.llm import (fingerprints, frequency_filter, language, mixing, nearest, neighbours, packing, secrets,
+                          sharding)
 from tripcast.llm.texts import staged, word_count
 
 
@@ -56,3 +57,52 @@ def identify_document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.learn_languages(docs.where(fold("doc_id", 3) != 1), "text", "lang")
     found = language.identify_languages(docs.select("doc_id", "held_out", "text"), "text", model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def find_document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document: counts of the strong kinds, a checksum of their spans, and all spans."""
+    found = secrets.find_secrets(read(spark, base), "text", keep=["doc_id"])
+    strong = F.filter("secrets", lambda s: s["kind"].isin(secrets.STRONG))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in secrets.STRONG]
+    return found.select("doc_id", *counts, F.sha2(written(strong), 256).alias("base_sha256"), written("secrets").alias("spans"))
+
+
+def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint every document and a copy whose last quarter comes from the next document, and compare them.
+
+    The comparison shows how well a fingerprint survives an edit and how rarely it links unrelated texts.
+    """
+    docs = read(spark, base).select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    lexicon = fingerprints.choose_lexicon(docs, "text")
+    docs = fingerprints.add_fingerprint(docs, "text", lexicon, "entries").withColumn("tie", F.xxhash64("text"))
+    docs = neighbours.with_next(docs, "doc_id", "tie")
+    size = F.length("text")
+    tail = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - tail), F.substring(F.col("next.text"), F.lit(1), tail))
+    docs = docs.select("doc_id", size.cast("bigint").alias("n_chars"), edited.alias("edited"), "entries",
+                       F.col("next.entries").alias("next_entries"))
+    docs = fingerprints.add_fingerprint(docs, "edited", lexicon, "edited_entries")
+    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprints.printable("entries").alias("fingerprint"),
+                       fingerprints.printable("edited_entries").alias("edited_fingerprint"),
+                       fingerprints.likeness("entries", "edited_entries").alias("near_edited"),
+                       fingerprints.likeness("entries", "next_entries").alias("near_next"))
+
+
+def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth embedding with all others."""
+    vectors = read(spark, base, "embeddings").select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("x"))
+    finite = ~F.exists("x", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = vectors.where(F.coalesce(finite, F.lit(True)) & F.col("x").isNotNull()).select(
+        "vec_id", F.transform("x", lambda x: F.floor(x * 64)).alias("v"), (F.col("vec_id") % 20 == 0).alias("asks"))
+    return nearest.nearest(vectors, "vec_id", "v", "asks", k=20)
+
+
+def score_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a model of word pairs; a fifth of the documents is never learned from."""
+    other = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
+    docs = read(spark, base).select("doc_id", "text", other.alias("held_out"), (~other & F.col("doc_id").isNotNull()).alias("learned"))
+    return frequency_filter.score_texts(docs, "text", "learned").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -34,3 +34,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def word_hashes(text: Column) -> Column:
+    """64-bit hashes of the words in order, A-Z lower-cased; none for a null or blank text."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    bare = F.btrim(lower, F.lit(" \t\n\v\f\r"))
+    hashes = F.transform(F.split(bare, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+    return F.when(F.length(bare) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
