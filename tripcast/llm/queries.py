@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import (fingerprints, frequency_filter, language, mixing, nearest, neighbours, packing, secrets,
-                          sharding)
+from tripcast.llm import (fingerprints, frequency_filter, language, mixing, near_duplicates, nearest, neighbours, packing,
+                          secrets, sharding)
 from tripcast.llm.texts import staged, word_count
 
 
@@ -106,3 +106,8 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base).select("doc_id", "text", other.alias("held_out"), (~other & F.col("doc_id").isNotNull()).alias("learned"))
     return frequency_filter.score_texts(docs, "text", "learned").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Group the documents that share at least 85 hundredths of their five-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, base), "doc_id", "text", percent=85)
