@@ -6,7 +6,7 @@ few numbers, then estimate the similarity of a pair, corrected for the bits
 that agree by chance; and pairs that pass are confirmed on the full sets.
 
 Equal sets are merged first, so copies cost nothing.  A bucket never lists all
-its pairs: each member meets two hubs, linked documents are merged, and only
+its pairs: each member meets two hubs at most, linked documents are merged, and only
 members of a bucket that are still in different groups meet each other.
 """
 
@@ -121,22 +121,27 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80, wor
     sets = staged(filled.groupBy("set").agg(F.min("key").alias("key"), F.first("size").alias("size"),
                                             F.first("bands").alias("bands"), F.first("bits").alias("bits")), "sets")
     members = staged(sets.select("set", "size", "bits", F.explode("bands").alias("bucket")), "buckets")
-    lone = members.groupBy("bucket").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    ends = members.groupBy("bucket").agg(*[f(F.struct("set", "size", "bits")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))])
 
     # Five standard errors below the threshold, and the sizes that such a similarity allows.
     share = percent / 100
     least = share - 5 * math.sqrt((0.25 + 0.75 * share) * (0.75 - 0.75 * share) / MINIMA) / 0.75
     alike = (estimate("bits_a", "bits_b") >= least) & (F.least("size_a", "size_b") * 100 >= percent * F.greatest("size_a", "size_b"))
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
 
-    hubs = members.select("set", "bucket").join(lone, "bucket").select("set", F.explode(F.array("low", "high")).alias("hub"))
-    pairs = hubs.where("set <> hub").select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select("a", "b")
+    # Of the hubs in its buckets, a set meets the likeliest one and the smallest likely one.
+    hubs = members.join(ends.where("low.set <> high.set"), "bucket") \
+                  .select(*[F.col(c).alias(n) for c, n in (("set", "a"), ("size", "size_a"), ("bits", "bits_a"))],
+                          F.explode(F.array("low", "high")).alias("hub")) \
+                  .select("a", "size_a", "bits_a", F.col("hub.set").alias("b"), F.col("hub.size").alias("size_b"),
+                          F.col("hub.bits").alias("bits_b")).where((F.col("a") != F.col("b")) & alike)
+    hubs = hubs.select("a", "b", estimate("bits_a", "bits_b").alias("likely")).groupBy("a").agg(
+        F.max(F.struct("likely", "b"))["b"].alias("best"), F.min(F.when(F.col("likely") >= share, F.col("b"))).alias("first"))
+    pairs = hubs.select("a", F.explode(F.array("best", "first")).alias("b")).dropna()
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     groups = connected(sets.select("set", F.col("set").alias("group")), confirmed(docs, key, text, sets, pairs, percent, words))
 
     placed = members.join(groups, "set")
-    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                         F.count(F.lit(1)).alias("n")).where("low <> high and n > 3")
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     placed = placed.join(mixed.select("bucket"), "bucket")
     one = lambda name: placed.select("bucket", *[F.col(c).alias(n) for c, n in (
         ("set", name), ("group", f"group_{name}"), ("size", f"size_{name}"), ("bits", f"bits_{name}"))])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm import (fingerprints, frequency_filter, language, mixing, near_duplicates, nearest, neighbours, packing,
-                          secrets, sharding)
+                          passages, secrets, sharding)
 from tripcast.llm.texts import staged, word_count
 
 
@@ -111,3 +111,9 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Group the documents that share at least 85 hundredths of their five-word shingles."""
     return near_duplicates.near_duplicates(read(spark, base), "doc_id", "text", percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document once strings of 50 bytes from earlier documents are cut, as a checksum."""
+    cut = passages.remove_repeats(read(spark, base), "doc_id", "text", length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
