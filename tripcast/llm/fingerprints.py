@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blanks between words, and around the text.
-BLANKS = r"[\x20\x09-\x0D]+"
+from tripcast.llm.texts import hashed_words
+
 #: Random orders of the lexicon, and the bits that must be zero for a term to stay in each thinner subset.
 ORDERS = range(8)
 MASKS = (1, 7, 31, 127, 511)
@@ -22,9 +22,8 @@ CROWDED = 3
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct lower-case words; a text without words has the empty one."""
-    words = F.split(F.btrim(F.lower(text), F.lit(" \t\n\v\f\r")), BLANKS)
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    """Hashes of the distinct lower-case words."""
+    return F.array_distinct(hashed_words(F.lower(text)))
 
 
 def choose_lexicon(docs: DataFrame, text: str, low: float = 0.01, high: float = 0.1) -> list[int]:

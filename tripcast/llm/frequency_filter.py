@@ -71,16 +71,14 @@ class FrequencyFilter:
             step += 1
         return np.where(level > 1, STEP ** (level - 0.5), level)
 
-    def log_probabilities(self, words: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """log10 P(word | previous word): pair counts smoothed towards the single word's probability."""
-        word, at = np.unique(words, return_inverse=True)
-        single = ((self.counts(word_key(word)) + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[at]
-        word, at = np.unique(previous, return_inverse=True)
-        context = self.counts(context_key(word))[at]
-        pair = np.zeros(len(words))
-        pair[context > 0] = self.counts(pair_key(previous, words)[context > 0])
-        context = np.maximum(context, pair)
-        return np.log10((pair + self.prior * single) / (context + self.prior))
+    def log_probabilities(self, words: np.ndarray, at: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 P(words[at] | words[before]): pair counts smoothed towards the single word's probability."""
+        seen, context = self.counts(word_key(words)), self.counts(context_key(words))
+        single = ((seen + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[at]
+        asked = np.flatnonzero((context > 0)[before] & (seen > 0)[at])
+        pair = np.zeros(len(at))
+        pair[asked] = self.counts(pair_key(words[before[asked]], words[at[asked]]))
+        return np.log10((pair + self.prior * single) / (np.maximum(context[before], pair) + self.prior))
 
 
 # Keys of the three kinds of n-gram.  A pair holds 32 bits of either word's hash.
@@ -173,20 +171,22 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
         for batch in batches:
             size = batch.str.len().to_numpy()
             out = []
-            for _, part in batch.groupby(np.cumsum(size) // 500_000):
-                w = np.concatenate(part.to_numpy()).astype("int64")
-                end = np.cumsum(part.str.len().to_numpy())
-                begin = end - part.str.len().to_numpy()
-                before = np.roll(w, 1)
-                before[begin] = w[end - 1]
-                at = np.minimum(np.searchsorted(word, w), max(len(word) - 1, 0))
-                known = word[at] == w if len(word) else np.zeros(len(w), dtype=bool)
-                base = np.where(known, np.log10((count[at] if len(word) else 0) + 0.5), 0.0)
+            for _, part in batch.groupby(np.cumsum(size) // 1_000_000):
+                size = part.str.len().to_numpy()
+                end = np.cumsum(size)
+                begin = end - size
+                own, at = np.unique(np.concatenate(part.to_numpy()).astype("int64"), return_inverse=True)
+                before = np.roll(at, 1)
+                before[begin] = at[end - 1]
+                place = np.minimum(np.searchsorted(word, own), max(len(word) - 1, 0))
+                known = word[place] == own if len(word) else np.zeros(len(own), dtype=bool)
+                base = np.where(known, np.log10((count[place] if len(word) else 0) + 0.5), 0.0)
+                rare = np.flatnonzero(~known[at])
                 total = lambda x: np.add.reduceat(x, begin)
                 out.append(pd.DataFrame({
-                    "known": total(known.astype("int64")), "base": total(base),
-                    "score": total(model.log_probabilities(w, before)),
-                    "rare": [w[b:e][~known[b:e]] for b, e in zip(begin, end)]}))
+                    "known": total(known[at].astype("int64")), "base": total(base[at]),
+                    "score": total(model.log_probabilities(own, at, before)),
+                    "rare": np.split(own[at[rare]], np.searchsorted(rare, end[:-1]))}))
             yield pd.concat(out, ignore_index=True)
 
     judged = docs.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("key"),

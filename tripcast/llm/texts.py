@@ -38,7 +38,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def word_hashes(text: Column) -> Column:
     """64-bit hashes of the words in order, A-Z lower-cased; none for a null or blank text."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    bare = F.btrim(lower, F.lit(" \t\n\v\f\r"))
-    hashes = F.transform(F.split(bare, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
-    return F.when(F.length(bare) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+    letters = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # In pure ASCII the much faster lower() changes the same letters.
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letters)
+    return hashed_words(F.coalesce(lower, F.lit("")))
+
+
+def hashed_words(text: Column) -> Column:
+    """64-bit hashes of the words in order; white space at either end leaves none."""
+    return F.array_remove(F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
