@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tripcast.llm.texts import slices, staged
 
 GRAM = 24
+#: Turns in which a task sorts its suffixes, to bound its memory.
+TURNS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,15 +52,20 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return h[at[first]].view("int64"), first, np.diff(np.r_[first, n])
 
 
-def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def by_eight(text: np.ndarray) -> np.ndarray:
+    """At every place the number that its next eight bytes write."""
+    padded = np.concatenate([text, np.zeros(7, dtype="uint8")])
+    eight = np.zeros(len(text), dtype="uint64")
+    for i in range(8):
+        eight = (eight << np.uint64(8)) | padded[i:len(text) + i]
+    return eight
+
+
+def equal_strings(eight: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of the starts, and the number of the repeat group of each of its entries.
 
     Suffixes are sorted by their first ``length`` bytes, eight at a time; a common prefix that long joins neighbours.
     """
-    padded = np.concatenate([text, np.zeros(8, dtype="uint8")]).astype("uint64")
-    eight = padded[:-7]
-    for i in range(1, 8):
-        eight = (eight << np.uint64(8)) | padded[i:len(padded) - 7 + i]
     offsets = [*range(0, length - 8, 8), length - 8]
     order = np.lexsort([eight[starts + o] for o in reversed(offsets)])
     starts = starts[order]
@@ -122,31 +129,36 @@ def repeated_starts(docs: DataFrame, key: str, order: str, text: str, length: in
                 anchor, first, count, begin, row = (np.concatenate(x) for x in zip(*held))
                 texts = np.frombuffer(b"".join(part["text"]), dtype="uint8")
                 columns = {"key": part["key"].to_numpy()[row], "order": part["order"].to_numpy()[row], "first": first,
-                           "count": count, "begin": begin}
+                           "count": count, "begin": begin, "turn": (anchor.view("uint64") >> np.uint64(8)) % np.uint64(TURNS)}
                 for p, c in dealt(columns, anchor):
                     size = c["count"] + length - 1
                     at = np.repeat(c.pop("begin") - np.cumsum(size) + size, size) + np.arange(size.sum())
                     yield pd.DataFrame({"part": [p], **{name: [x] for name, x in c.items()}, "strings": [texts[at].tobytes()]})
 
     def later(part: pd.DataFrame) -> pd.DataFrame:
-        key, order, first, count = (np.concatenate(part[c].to_numpy()) for c in ("key", "order", "first", "count"))
-        begin = np.cumsum(count + length - 1) - (count + length - 1)
-        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        starts, at = np.repeat(begin, count) + inside, np.repeat(first, count) + inside
-        key, order = np.repeat(key, count), np.repeat(order, count)
-        suffixes, group = equal_strings(np.frombuffer(b"".join(part["strings"]), dtype="uint8"), starts, length)
-        order = order[suffixes]
-        smallest = np.minimum.reduceat(order, np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
-        again = suffixes[order > smallest[group]]
-        again = again[np.argsort(key[again], kind="stable")]
-        keys, edge = np.unique(key[again], return_index=True)
-        return pd.DataFrame({"key": keys, "starts": np.split(at[again], edge[1:]) if len(keys) else []})
+        columns = [np.concatenate(part[c].to_numpy()) for c in ("key", "order", "first", "count", "turn")]
+        size = columns[3] + length - 1
+        columns.append(np.cumsum(size) - size)
+        eight = by_eight(np.frombuffer(b"".join(part["strings"]), dtype="uint8"))
+        found = []
+        for turn in np.unique(columns[4]):
+            key, order, first, count, _, begin = (c[columns[4] == turn] for c in columns)
+            inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            suffixes, group = equal_strings(eight, np.repeat(begin, count) + inside, length)
+            order = np.repeat(order, count)[suffixes]
+            smallest = np.minimum.reduceat(order, np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
+            again = suffixes[order > smallest[group]]
+            found.append((np.repeat(key, count)[again], (np.repeat(first, count) + inside)[again]))
+        key, at = (np.concatenate(x) for x in zip(*found))
+        by = np.argsort(key, kind="stable")
+        keys, edge = np.unique(key[by], return_index=True)
+        return pd.DataFrame({"key": keys, "starts": np.split(at[by], edge[1:]) if len(keys) else []})
 
     listed = rows.select("key", "text").mapInPandas(list_anchors, "part int, anchor array<bigint>, owner array<bigint>")
     wanted = listed.groupBy("part").applyInPandas(shared, "key bigint, anchors array<bigint>")
     wanted = staged(wanted.groupBy("key").agg(F.flatten(F.collect_list("anchors")).alias("anchors")), "anchors")
     pieces = rows.dropDuplicates(["key"]).join(wanted, "key").mapInPandas(
-        cut_out, "part int, key array<bigint>, order array<bigint>, first array<bigint>, count array<bigint>, strings binary")
+        cut_out, "part int, key array<bigint>, order array<bigint>, first array<bigint>, count array<bigint>, turn array<int>, strings binary")
     starts = pieces.groupBy("part").applyInPandas(later, "key bigint, starts array<bigint>")
     return starts.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
