@@ -7,7 +7,8 @@ that agree by chance; and pairs that pass are confirmed on the full sets.
 
 Equal sets are merged first, so copies cost nothing.  A bucket never lists all
 its pairs: each member meets two hubs at most, linked documents are merged, and only
-members of a bucket that are still in different groups meet each other.
+members of a bucket that are still in different groups are compared with each
+other, by longer signatures that leave few pairs to confirm.
 """
 
 from __future__ import annotations
@@ -20,16 +21,17 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from tripcast.llm.texts import staged, word_hashes
 
 BANDS, ROWS = 24, 5
 MINIMA = 128
-#: 64 slots of two bits fill two numbers: one for the low bits, one for the high bits.
-WORDS = 2 * MINIMA // 64
+#: Minima behind the longer signatures, whose estimates err by a third as much.
+MANY_MINIMA = 1024
 _rng = np.random.default_rng(20)
-FACTORS = _rng.integers(1, 1 << 32, MINIMA, dtype="uint32") | np.uint32(1)
-OFFSETS = _rng.integers(0, 1 << 32, MINIMA, dtype="uint32")
+FACTORS = _rng.integers(1, 1 << 32, MANY_MINIMA, dtype="uint32") | np.uint32(1)
+OFFSETS = _rng.integers(0, 1 << 32, MANY_MINIMA, dtype="uint32")
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
@@ -44,21 +46,31 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     return np.unique(out)
 
 
-def signature(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and packed low bits of the minima of a set."""
-    low = np.full(MINIMA, np.iinfo("uint32").max, dtype="uint32")
+def minima(grams: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of a set under each of ``count`` hash functions."""
+    low = np.full(count, np.iinfo("uint32").max, dtype="uint32")
     keys = (grams ^ (grams >> np.uint64(32))).astype("uint32")
     for i in range(0, len(keys), 4096):
-        low = np.minimum(low, (keys[i:i + 4096, None] * FACTORS + OFFSETS).min(axis=0))
+        low = np.minimum(low, (keys[i:i + 4096, None] * FACTORS[:count] + OFFSETS[:count]).min(axis=0))
+    return low
+
+
+def two_bits(low: np.ndarray) -> np.ndarray:
+    """Two low bits of every minimum, side by side in 64-bit numbers."""
+    low = low ^ (low >> np.uint32(16))  # the lowest bits of a product say little of its factors
+    low ^= low >> np.uint32(8)
+    return np.packbits(np.stack([low & 1, low >> np.uint32(1) & 1], axis=1)).view("int64")
+
+
+def signature(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and packed low bits of the minima of a set."""
+    low = minima(grams, MINIMA)
     bands = low[:BANDS * ROWS].reshape(BANDS, ROWS).astype("uint64")
     key = np.arange(1, BANDS + 1, dtype="uint64")
     for i in range(ROWS):
         key = (key ^ bands[:, i]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(29)
-    low ^= low >> np.uint32(16)  # the lowest bits of a product say little of its factors
-    low ^= low >> np.uint32(8)
-    bits = np.concatenate([np.packbits(low & 1), np.packbits(low >> np.uint32(1) & 1)])
-    return key.view("int64"), bits.view("int64")
+    return key.view("int64"), two_bits(low)
 
 
 def sketched(docs: DataFrame, text: str, n: int) -> DataFrame:
@@ -75,12 +87,22 @@ def sketched(docs: DataFrame, text: str, n: int) -> DataFrame:
     return docs.withColumn("_s", sketch(word_hashes(F.col(text)))).select(*docs.columns, "_s.*")
 
 
-def estimate(a: str, b: str) -> Column:
+def estimate(a: str, b: str, count: int = MINIMA) -> Column:
     """Similarity from the slots whose two bits agree, less the quarter that agrees by chance."""
-    half = WORDS // 2
-    differ = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))).bitwiseOR(
-        F.get(a, F.lit(i + half)).bitwiseXOR(F.get(b, F.lit(i + half))))) for i in range(half)), F.lit(0))
-    return ((1 - differ / MINIMA) - 0.25) / 0.75
+    differ = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(
+        x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(0x5555555555555555)))
+    return ((1 - differ / count) - 0.25) / 0.75
+
+
+def alike(percent: int, count: int = MINIMA) -> Column:
+    """Whether sets a and b may be similar enough, by their bits and sizes.
+
+    The least estimate lies five standard errors below the threshold.
+    """
+    share = percent / 100
+    least = share - 5 * math.sqrt((0.25 + 0.75 * share) * (0.75 - 0.75 * share) / count) / 0.75
+    return (F.least("size_a", "size_b") * 100 >= percent * F.greatest("size_a", "size_b")) & (
+        estimate("bits_a", "bits_b", count) >= least)
 
 
 def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -123,31 +145,44 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80, wor
     members = staged(sets.select("set", "size", "bits", F.explode("bands").alias("bucket")), "buckets")
     ends = members.groupBy("bucket").agg(*[f(F.struct("set", "size", "bits")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))])
 
-    # Five standard errors below the threshold, and the sizes that such a similarity allows.
-    share = percent / 100
-    least = share - 5 * math.sqrt((0.25 + 0.75 * share) * (0.75 - 0.75 * share) / MINIMA) / 0.75
-    alike = (estimate("bits_a", "bits_b") >= least) & (F.least("size_a", "size_b") * 100 >= percent * F.greatest("size_a", "size_b"))
-
     # Of the hubs in its buckets, a set meets the likeliest one and the smallest likely one.
     hubs = members.join(ends.where("low.set <> high.set"), "bucket") \
                   .select(*[F.col(c).alias(n) for c, n in (("set", "a"), ("size", "size_a"), ("bits", "bits_a"))],
                           F.explode(F.array("low", "high")).alias("hub")) \
                   .select("a", "size_a", "bits_a", F.col("hub.set").alias("b"), F.col("hub.size").alias("size_b"),
-                          F.col("hub.bits").alias("bits_b")).where((F.col("a") != F.col("b")) & alike)
+                          F.col("hub.bits").alias("bits_b")).where((F.col("a") != F.col("b")) & alike(percent))
     hubs = hubs.select("a", "b", estimate("bits_a", "bits_b").alias("likely")).groupBy("a").agg(
-        F.max(F.struct("likely", "b"))["b"].alias("best"), F.min(F.when(F.col("likely") >= share, F.col("b"))).alias("first"))
+        F.max(F.struct("likely", "b"))["b"].alias("best"), F.min(F.when(F.col("likely") >= percent / 100, F.col("b"))).alias("first"))
     pairs = hubs.select("a", F.explode(F.array("best", "first")).alias("b")).dropna()
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = connected(sets.select("set", F.col("set").alias("group")), confirmed(docs, key, text, sets, pairs, percent, words))
+    pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    paired = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set")
+    links = confirmed(pairs, full_sets(docs, key, text, paired, words), percent)
+    groups = connected(sets.select("set", F.col("set").alias("group")), links)
 
     placed = members.join(groups, "set")
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    one = lambda name: placed.select("bucket", *[F.col(c).alias(n) for c, n in (
-        ("set", name), ("group", f"group_{name}"), ("size", f"size_{name}"), ("bits", f"bits_{name}"))])
-    rest = one("a").join(one("b"), "bucket").where((F.col("group_a") < F.col("group_b")) & alike)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    groups = connected(groups, confirmed(docs, key, text, sets, rest, percent, words))
+    placed = staged(placed.join(mixed.select("bucket"), "bucket").select("bucket", "set", "group", "size"), "mixed")
+    full = full_sets(docs, key, text, sets.join(placed.select("set").distinct(), "set"), words)
+    placed = placed.join(staged(full.select("set", many_bits("grams").alias("bits")), "bits"), "set")
+    fields = ("set", "group", "size", "bits")
+    close = alike(percent, MANY_MINIMA)
+
+    # Groups that two hubs of a bucket show to be close meet by their most similar pair, so that few large ones remain.
+    hubs = placed.groupBy("bucket").agg(F.min(F.struct("group", "set", "size", "bits")).alias("low"),
+                                        F.max(F.struct("group", "set", "size", "bits")).alias("high"))
+    hubs = hubs.select("bucket", F.explode(F.array("low", "high")).alias("hub"))
+    met = placed.select("bucket", *[F.col(c).alias(f"{c}_a") for c in fields]) \
+                .join(hubs.select("bucket", *[F.col(f"hub.{c}").alias(f"{c}_b") for c in fields]), "bucket")
+    met = met.where((F.col("group_a") != F.col("group_b")) & close) \
+             .groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b")) \
+             .agg(F.max(F.struct(estimate("bits_a", "bits_b", MANY_MINIMA), F.col("set_a").alias("a"), F.col("set_b").alias("b"))).alias("pair"))
+    groups = connected(groups, confirmed(met.select("pair.a", "pair.b"), full, percent))
+
+    placed = staged(placed.drop("group").join(groups, "set"), "regrouped")
+    one = lambda name: placed.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in fields])
+    rest = one("a").join(one("b"), "bucket").where((F.col("group_a") < F.col("group_b")) & close)
+    rest = rest.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
+    groups = connected(groups, confirmed(staged(rest, "pairs"), full, percent))
 
     named = groups.join(sets.select("set", "key"), "set")
     names = named.groupBy("group").agg(F.min("key").alias("component_id"))
@@ -158,15 +193,14 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80, wor
                          F.coalesce(F.col("key") == component, F.lit(False)).alias("kept"))
 
 
-def confirmed(docs: DataFrame, key: str, text: str, sets: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+@F.pandas_udf(ArrayType(LongType()))
+def many_bits(batch: pd.Series) -> pd.Series:
+    """The longer signatures of shingle sets."""
+    return batch.map(lambda grams: two_bits(minima(grams.view("uint64"), MANY_MINIMA)))
 
-    The texts of the paired sets' first documents are read once more; no other text moves.
-    """
-    pairs = staged(pairs, "pairs")
-    if pairs.isEmpty():
-        return pairs
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set")
+
+def full_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame, words: int) -> DataFrame:
+    """(set, grams): the shingles of the wanted sets, from the texts of their first documents; no other text moves."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,11 +210,15 @@ def confirmed(docs: DataFrame, key: str, text: str, sets: DataFrame, pairs: Data
             yield pd.DataFrame({"set": batch["set"][same], "grams": [g.view("int64") for g, s in zip(grams, same) if s]})
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = wanted.withColumnRenamed("key", "k").join(texts, F.col("k").eqNullSafe(F.col("key")))
+    found = wanted.select("set", F.col("key").alias("k")).join(texts, F.col("k").eqNullSafe(F.col("key")))
     found = found.select("set", word_hashes(F.col("text")).alias("words")).mapInPandas(full, "set bigint, grams array<bigint>")
-    found = staged(found.dropDuplicates(["set"]), "shingles")
-    both = pairs.join(found.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a") \
-                .join(found.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b")
+    return staged(found.dropDuplicates(["set"]), "shingles")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    both = pairs.join(full.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a") \
+                .join(full.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
     return staged(both.where(shared * 100 >= union * percent).select("a", "b"), "links")
