@@ -178,10 +178,13 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80, wor
              .agg(F.max(F.struct(estimate("bits_a", "bits_b", MANY_MINIMA), F.col("set_a").alias("a"), F.col("set_b").alias("b"))).alias("pair"))
     groups = connected(groups, confirmed(met.select("pair.a", "pair.b"), full, percent))
 
-    placed = staged(placed.drop("group").join(groups, "set"), "regrouped")
+    placed = staged(placed.drop("group").join(groups, "set").join(sets.select("set", "bands"), "set"), "regrouped")
+    fields = (*fields, "bands")
     one = lambda name: placed.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in fields])
-    rest = one("a").join(one("b"), "bucket").where((F.col("group_a") < F.col("group_b")) & close)
-    rest = rest.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
+    # A pair comes from the first of its common buckets only.
+    first = F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    rest = one("a").join(one("b"), "bucket").where((F.col("group_a") < F.col("group_b")) & close & first)
+    rest = rest.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"))
     groups = connected(groups, confirmed(staged(rest, "pairs"), full, percent))
 
     named = groups.join(sets.select("set", "key"), "set")
