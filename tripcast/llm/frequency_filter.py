@@ -94,18 +94,16 @@ def context_key(words: np.ndarray) -> np.ndarray:
     return mix((words & ~np.int64(0xFFFFFFFF)).view("uint64") ^ np.uint64(2)).view("int64")
 
 
-def learn(texts: DataFrame, text: str, words: DataFrame, tokens: int, distinct: int, most_bits: int = 1 << 28,
+def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_bits: int = 1 << 28,
           prior: float = 1000.0) -> FrequencyFilter:
     """Count word pairs over all texts and enter them, with the counts of single words, into a filter.
 
-    ``words`` (word, n) are the exact counts.  Eight bits an entry keep wrong answers near one in forty; if all entries
+    ``texts.w`` are the hashes of a text's words and end; ``words`` (word, n) are the exact counts.  Eight bits an entry keep wrong answers near one in forty; if all entries
     would need more than ``most_bits``, the n-grams of the lowest counts stay out.
     """
-    ends = F.array(F.xxhash64(F.lit(END)))
-    chain = texts.select(F.concat(ends, word_hashes(F.coalesce(F.col(text), F.lit(""))), ends).alias("w"))
-    pairs = F.zip_with(F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1), lambda a, b:
-                       a.bitwiseAND(~0xFFFFFFFF).bitwiseOR(b.bitwiseAND(0xFFFFFFFF)))
-    pairs = chain.select(F.explode(pairs).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    before = F.concat(F.array(F.xxhash64(F.lit(END))), F.slice("w", F.lit(1), F.size("w") - 1))
+    pairs = F.zip_with(before, "w", lambda a, b: a.bitwiseAND(~0xFFFFFFFF).bitwiseOR(b.bitwiseAND(0xFFFFFFFF)))
+    pairs = texts.select(F.explode(pairs).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = staged(pairs, "pairs")
     contexts = pairs.groupBy(F.col("gram").bitwiseAND(~0xFFFFFFFF).alias("gram")).agg(F.sum("n").alias("n"))
     grams = words.select(F.lit(0).alias("kind"), F.col("word").alias("gram"), "n") \
@@ -153,15 +151,16 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c not in (*added, text)]
-    docs = docs.withColumn(text, F.coalesce(F.col(text), F.lit("")))
-    ends = F.array(F.xxhash64(F.lit(END)))
-    texts = docs.where(F.col(training))
-    words = texts.select(F.explode(F.concat(word_hashes(F.col(text)), ends)).alias("word")) \
+    # Splitting and hashing a text costs more than reading its hashes again, which all three passes need.
+    docs = staged(docs.select(F.struct(*kept).alias("row"), F.col(training).alias("learned"),
+                              F.concat(word_hashes(F.col(text)), F.array(F.xxhash64(F.lit(END)))).alias("w")), "hashes")
+    texts = docs.where("learned").select("w")
+    words = texts.select(F.explode("w").alias("word")) \
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     words = staged(words, "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.where(F.col("n") >= frequent * tokens).toPandas().sort_values("word")
-    model = learn(texts, text, words, tokens, distinct, **settings)
+    model = learn(texts, words, tokens, distinct, **settings)
     shared = docs.sparkSession.sparkContext.broadcast(
         (model, common["word"].to_numpy("int64"), common["n"].to_numpy("int64")))
 
@@ -189,8 +188,7 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
                     "rare": np.split(own[at[rare]], np.searchsorted(rare, end[:-1]))}))
             yield pd.concat(out, ignore_index=True)
 
-    judged = docs.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("key"),
-                         F.concat(word_hashes(F.col(text)), ends).alias("w")) \
+    judged = docs.select("row", F.monotonically_increasing_id().alias("key"), "w") \
                  .select("row", "key", F.size("w").alias("n"), judge("w").alias("j"))
     single = judged.select("key", F.struct("row", "n", "j.known", "j.base", "j.score").alias("doc"),
                            F.posexplode_outer("j.rare").alias("at", "word")) \
