@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
     kept = [c for c in docs.columns if c not in (*added, text)]
     # Splitting and hashing a text costs more than reading its hashes again, which all three passes need.
     docs = staged(docs.select(F.struct(*kept).alias("row"), F.col(training).alias("learned"),
-                              F.concat(word_hashes(F.col(text)), F.array(F.xxhash64(F.lit(END)))).alias("w")), "hashes")
+                              F.concat(word_hashes(F.col(text)), F.array(F.xxhash64(F.lit(END)))).alias("w")), "hashes", dictionary_mb=16)
     texts = docs.where("learned").select("w")
     words = texts.select(F.explode("w").alias("word")) \
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n"))

@@ -26,13 +26,14 @@ def slices(frame: pd.DataFrame, text: str, limit: int = 2_000_000) -> Iterator[p
         yield part
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, dictionary_mb: int = 1) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
-    Later steps neither recompute it nor depend on the executors that made it.
+    Later steps neither recompute it nor depend on the executors that made it.  Columns of many repeated values, like
+    word hashes, take less room with a larger dictionary.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.dictionary.page.size", dictionary_mb << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
