@@ -30,7 +30,7 @@ PARTS = [
     Part("hex", r"([0-9a-f]{16,})", 16, "digits", True),
     Part("identifier", r"""(?i:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@+-]+)""",
          3, "identifier", False),
-    Part("random", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])"
+    Part("random", r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])"
                    r"([A-Za-z0-9+/_-]{20,}=*)", 20, "secret", False),
     Part("endpoint", r"""((?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+)""", 8, "endpoint", False),
 ]
