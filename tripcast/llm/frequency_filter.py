@@ -3,8 +3,8 @@
 An n-gram of count c is entered once for every step of a logarithmic scale up
 to c.  Its count is read back by asking for step 1, 2, 3, ... until the filter
 says no.  The filter has a fixed largest size, so it can be sent to every
-worker whatever the size of the corpus: what it cannot hold are the rarest
-n-grams, and a text that meets them falls back to its single words.
+worker whatever the size of the corpus.  The rarest n-grams, if it cannot hold
+them, stay in a table that is joined to the n-grams of the texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +50,19 @@ def entry_bit(grams: np.ndarray, step: int, probe: int) -> np.ndarray:
 
 @dataclass
 class FrequencyFilter:
-    """``bits`` holds the segments one after the other; ``prior`` is the weight of single words beside pairs."""
+    """``bits`` holds the segments one after the other; ``prior`` is the weight of single words beside pairs.
+
+    N-grams of steps below ``least`` are not held.
+    """
 
     bits: np.ndarray
     tokens: int
     distinct: int
     prior: float
+    least: int = 1
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each n-gram was seen; 0 if never or too rarely to be held."""
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The step of each n-gram's count; 0 if it was never seen or is not held."""
         level = np.zeros(len(grams), dtype="int64")
         segments = len(self.bits) * 8 // SEGMENT_BITS
         asked = np.arange(len(grams))
@@ -69,15 +74,23 @@ class FrequencyFilter:
                 asked = asked[(self.bits[at >> 3] >> (at & 7).astype("uint8") & 1).astype(bool)]
             level[asked] = step
             step += 1
+        return np.where(level < self.least, 0, level)  # a lower answer is a chance hit
+
+    def counts(self, grams: np.ndarray, rare: pd.Series) -> np.ndarray:
+        """About how often each n-gram was seen; ``rare`` has the steps of n-grams that are not held."""
+        level = self.levels(grams)
+        if len(rare):
+            at = np.flatnonzero(level == 0)
+            level[at] = rare.reindex(grams[at], fill_value=0)
         return np.where(level > 1, STEP ** (level - 0.5), level)
 
-    def log_probabilities(self, words: np.ndarray, at: np.ndarray, before: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, words: np.ndarray, at: np.ndarray, before: np.ndarray, rare: pd.Series) -> np.ndarray:
         """log10 P(words[at] | words[before]): pair counts smoothed towards the single word's probability."""
-        seen, context = self.counts(word_key(words)), self.counts(context_key(words))
+        seen, context = self.counts(word_key(words), rare), self.counts(context_key(words), rare)
         single = ((seen + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[at]
         asked = np.flatnonzero((context > 0)[before] & (seen > 0)[at])
         pair = np.zeros(len(at))
-        pair[asked] = self.counts(pair_key(words[before[asked]], words[at[asked]]))
+        pair[asked] = self.counts(pair_key(words[before[asked]], words[at[asked]]), rare)
         return np.log10((pair + self.prior * single) / (np.maximum(context[before], pair) + self.prior))
 
 
@@ -95,11 +108,12 @@ def context_key(words: np.ndarray) -> np.ndarray:
 
 
 def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_bits: int = 1 << 28,
-          prior: float = 1000.0) -> FrequencyFilter:
+          prior: float = 1000.0) -> tuple[FrequencyFilter, DataFrame | None]:
     """Count word pairs over all texts and enter them, with the counts of single words, into a filter.
 
-    ``texts.w`` are the hashes of a text's words and end; ``words`` (word, n) are the exact counts.  Eight bits an entry keep wrong answers near one in forty; if all entries
-    would need more than ``most_bits``, the n-grams of the lowest counts stay out.
+    ``texts.w`` are the hashes of a text's words and end; ``words`` (word, n) are the exact counts.  Eight bits an entry
+    keep wrong answers near one in forty.  If all entries would need more than ``most_bits``, the n-grams of the lowest
+    counts are returned beside the filter, as a table of ``gram`` and ``level``.
     """
     before = F.concat(F.array(F.xxhash64(F.lit(END))), F.slice("w", F.lit(1), F.size("w") - 1))
     pairs = F.zip_with(before, "w", lambda a, b: a.bitwiseAND(~0xFFFFFFFF).bitwiseOR(b.bitwiseAND(0xFFFFFFFF)))
@@ -130,12 +144,51 @@ def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_b
                 held[entry_bit(gram[level >= step], step, probe)] = True
         return pd.DataFrame({"segment": part["segment"].iloc[:1], "bits": [np.packbits(held, bitorder="little").tobytes()]})
 
+    def levelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in keyed(batches):
+            yield pd.DataFrame({"gram": batch["gram"], "level": steps(batch["n"].to_numpy())})
+
     filled = grams.where(level >= least).mapInPandas(keyed, "segment int, gram bigint, n bigint") \
                   .groupBy("segment").applyInPandas(fill, "segment int, bits binary")
     bits = np.zeros((segments, SEGMENT_BITS // 8), dtype="uint8")
     for row in filled.toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], dtype="uint8")
-    return FrequencyFilter(bits.reshape(-1), tokens, distinct, prior)
+    rare = grams.where(level < least).mapInPandas(levelled, "gram bigint, level int") if least > 1 else None
+    return FrequencyFilter(bits.reshape(-1), tokens, distinct, prior, least), rare
+
+
+def in_parts(texts: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """About a million tokens at a time: the texts, their distinct words, the places in these of every token and of the
+    one before it (before the first comes the end), and where each text ends."""
+    size = texts.str.len().to_numpy()
+    edges = np.flatnonzero(np.diff(np.cumsum(size) // 1_000_000)) + 1
+    for first, last in zip([0, *edges], [*edges, len(size)]):
+        end = np.cumsum(size[first:last])
+        own, at = np.unique(np.concatenate(texts.iloc[first:last].to_numpy()).astype("int64"), return_inverse=True)
+        before = np.roll(at, 1)
+        before[end - size[first:last]] = at[end - 1]
+        yield slice(first, last), own, at, before, end
+
+
+def rare_grams(docs: DataFrame, model: Broadcast, rare: DataFrame) -> DataFrame:
+    """For every ``key`` the n-grams of its text that are in ``rare``, with their steps, as ``found``."""
+    @F.pandas_udf("array<bigint>")
+    def unanswered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        held = model.value[0]
+        for batch in batches:
+            out = []
+            for _, own, at, before, end in in_parts(batch):
+                text = np.repeat(np.arange(len(end)), np.diff(end, prepend=0))
+                single = [np.where(held.levels(k) == 0, k, 0)[at] for k in (word_key(own), context_key(own))]
+                pair = pair_key(own[before], own[at])
+                grams = np.concatenate([*single, np.where(held.levels(pair) == 0, pair, 0)])
+                asked = pd.DataFrame({"text": np.tile(text, 3), "gram": grams})[grams != 0].drop_duplicates().sort_values("text")
+                out += np.split(asked["gram"].to_numpy(), np.searchsorted(asked["text"], np.arange(1, len(end))))
+            yield pd.Series(out, dtype=object)
+
+    asked = docs.select("key", F.explode(unanswered("w")).alias("gram"))
+    return asked.join(rare, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "level")).alias("found")) \
+                .select("key", "found.gram", "found.level")
 
 
 def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-6, **settings) -> DataFrame:
@@ -152,7 +205,7 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c not in (*added, text)]
     # Splitting and hashing a text costs more than reading its hashes again, which all three passes need.
-    docs = staged(docs.select(F.struct(*kept).alias("row"), F.col(training).alias("learned"),
+    docs = staged(docs.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("key"), F.col(training).alias("learned"),
                               F.concat(word_hashes(F.col(text)), F.array(F.xxhash64(F.lit(END)))).alias("w")), "hashes", dictionary_mb=16)
     texts = docs.where("learned").select("w")
     words = texts.select(F.explode("w").alias("word")) \
@@ -160,36 +213,36 @@ def score_texts(docs: DataFrame, text: str, training: str, frequent: float = 1e-
     words = staged(words, "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.where(F.col("n") >= frequent * tokens).toPandas().sort_values("word")
-    model = learn(texts, words, tokens, distinct, **settings)
+    model, left = learn(texts, words, tokens, distinct, **settings)
     shared = docs.sparkSession.sparkContext.broadcast(
         (model, common["word"].to_numpy("int64"), common["n"].to_numpy("int64")))
 
     @F.pandas_udf("known bigint, base double, score double, rare array<bigint>")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         model, word, count = shared.value
-        for batch in batches:
-            size = batch.str.len().to_numpy()
+        for batch, grams, levels in batches:
             out = []
-            for _, part in batch.groupby(np.cumsum(size) // 1_000_000):
-                size = part.str.len().to_numpy()
-                end = np.cumsum(size)
-                begin = end - size
-                own, at = np.unique(np.concatenate(part.to_numpy()).astype("int64"), return_inverse=True)
-                before = np.roll(at, 1)
-                before[begin] = at[end - 1]
+            for part, own, at, before, end in in_parts(batch):
+                begin = np.r_[0, end[:-1]]
+                gram, level = (np.concatenate([np.zeros(0, dtype="int64"), *x.iloc[part].dropna()]) for x in (grams, levels))
+                rare = pd.Series(level, index=gram)
+                rare = rare[~rare.index.duplicated()]
                 place = np.minimum(np.searchsorted(word, own), max(len(word) - 1, 0))
                 known = word[place] == own if len(word) else np.zeros(len(own), dtype=bool)
                 base = np.where(known, np.log10((count[place] if len(word) else 0) + 0.5), 0.0)
-                rare = np.flatnonzero(~known[at])
+                joined = np.flatnonzero(~known[at])
                 total = lambda x: np.add.reduceat(x, begin)
                 out.append(pd.DataFrame({
                     "known": total(known[at].astype("int64")), "base": total(base[at]),
-                    "score": total(model.log_probabilities(own, at, before)),
-                    "rare": np.split(own[at[rare]], np.searchsorted(rare, end[:-1]))}))
+                    "score": total(model.log_probabilities(own, at, before, rare)),
+                    "rare": np.split(own[at[joined]], np.searchsorted(joined, end[:-1]))}))
             yield pd.concat(out, ignore_index=True)
 
-    judged = docs.select("row", F.monotonically_increasing_id().alias("key"), "w") \
-                 .select("row", "key", F.size("w").alias("n"), judge("w").alias("j"))
+    if left is None:
+        docs = docs.select("*", *[F.lit(None).cast("array<bigint>").alias(c) for c in ("gram", "level")])
+    else:
+        docs = docs.join(rare_grams(docs, shared, left), "key", "left")
+    judged = docs.select("row", "key", F.size("w").alias("n"), judge("w", "gram", "level").alias("j"))
     single = judged.select("key", F.struct("row", "n", "j.known", "j.base", "j.score").alias("doc"),
                            F.posexplode_outer("j.rare").alias("at", "word")) \
                    .select("key", "word", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("doc")).alias("doc"))
