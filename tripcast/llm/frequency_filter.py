@@ -86,15 +86,15 @@ class FrequencyFilter:
 
     def log_probabilities(self, words: np.ndarray, at: np.ndarray, before: np.ndarray, rare: pd.Series) -> np.ndarray:
         """log10 P(words[at] | words[before]): pair counts smoothed towards the single word's probability."""
-        seen, context = self.counts(word_key(words), rare), self.counts(context_key(words), rare)
+        seen = self.counts(word_key(words), rare)
         single = ((seen + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))[at]
-        asked = np.flatnonzero((context > 0)[before] & (seen > 0)[at])
+        asked = np.flatnonzero((seen > 0)[before] & (seen > 0)[at])
         pair = np.zeros(len(at))
         pair[asked] = self.counts(pair_key(words[before[asked]], words[at[asked]]), rare)
-        return np.log10((pair + self.prior * single) / (np.maximum(context[before], pair) + self.prior))
+        return np.log10((pair + self.prior * single) / (np.maximum(seen[before], pair) + self.prior))
 
 
-# Keys of the three kinds of n-gram.  A pair holds 32 bits of either word's hash.
+# Keys of both kinds of n-gram.  A pair holds 32 bits of either word's hash.
 def word_key(words: np.ndarray) -> np.ndarray:
     return mix(words.view("uint64") ^ np.uint64(1)).view("int64")
 
@@ -103,10 +103,6 @@ def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first & ~np.int64(0xFFFFFFFF)) | (second & np.int64(0xFFFFFFFF))
 
 
-def context_key(words: np.ndarray) -> np.ndarray:
-    return mix((words & ~np.int64(0xFFFFFFFF)).view("uint64") ^ np.uint64(2)).view("int64")
-
-
 def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_bits: int = 1 << 28,
           prior: float = 1000.0) -> tuple[FrequencyFilter, DataFrame | None]:
     """Count word pairs over all texts and enter them, with the counts of single words, into a filter.
@@ -117,11 +113,12 @@ def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_b
     """
     before = F.concat(F.array(F.xxhash64(F.lit(END))), F.slice("w", F.lit(1), F.size("w") - 1))
     pairs = F.zip_with(before, "w", lambda a, b: a.bitwiseAND(~0xFFFFFFFF).bitwiseOR(b.bitwiseAND(0xFFFFFFFF)))
-    pairs = texts.select(F.explode(pairs).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = texts.select(F.explode(pairs).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     pairs = staged(pairs, "pairs")
-    contexts = pairs.groupBy(F.col("gram").bitwiseAND(~0xFFFFFFFF).alias("gram")).agg(F.sum("n").alias("n"))
-    grams = words.select(F.lit(0).alias("kind"), F.col("word").alias("gram"), "n") \
-                 .unionAll(pairs.select(F.lit(1), "gram", "n")).unionAll(contexts.select(F.lit(2), "gram", "n"))
+    # Every word, the end included, comes before as many tokens as it has occurrences, so pairs need no counts of their own
+    # for the word before.
+    grams = words.select(F.lit(True).alias("single"), F.col("word").alias("gram"), "n") \
+                 .unionAll(pairs.select(F.lit(False), "gram", "n"))
     level = (F.floor(F.log(F.col("n")) / math.log(STEP) + 1e-9) + 1).cast("int")
     sizes = {r["level"]: r["count"] for r in grams.groupBy(level.alias("level")).count().collect()}
     least, entries = max(sizes, default=1) + 1, 0
@@ -132,8 +129,8 @@ def learn(texts: DataFrame, words: DataFrame, tokens: int, distinct: int, most_b
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            gram, kind = batch["gram"].to_numpy("int64"), batch["kind"].to_numpy()
-            gram = np.select([kind == 0, kind == 2], [word_key(gram), context_key(gram)], gram)
+            gram = batch["gram"].to_numpy("int64")
+            gram = np.where(batch["single"].to_numpy(), word_key(gram), gram)
             yield pd.DataFrame({"segment": (mix(gram) % np.uint64(segments)).astype("int32"), "gram": gram, "n": batch["n"]})
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
@@ -179,10 +176,9 @@ def rare_grams(docs: DataFrame, model: Broadcast, rare: DataFrame) -> DataFrame:
             out = []
             for _, own, at, before, end in in_parts(batch):
                 text = np.repeat(np.arange(len(end)), np.diff(end, prepend=0))
-                single = [np.where(held.levels(k) == 0, k, 0)[at] for k in (word_key(own), context_key(own))]
-                pair = pair_key(own[before], own[at])
-                grams = np.concatenate([*single, np.where(held.levels(pair) == 0, pair, 0)])
-                asked = pd.DataFrame({"text": np.tile(text, 3), "gram": grams})[grams != 0].drop_duplicates().sort_values("text")
+                single, pair = word_key(own), pair_key(own[before], own[at])
+                grams = np.concatenate([np.where(held.levels(single) == 0, single, 0)[at], np.where(held.levels(pair) == 0, pair, 0)])
+                asked = pd.DataFrame({"text": np.tile(text, 2), "gram": grams})[grams != 0].drop_duplicates().sort_values("text")
                 out += np.split(asked["gram"].to_numpy(), np.searchsorted(asked["text"], np.arange(1, len(end))))
             yield pd.Series(out, dtype=object)
 
