@@ -24,6 +24,8 @@ from tripcast.llm.texts import slices
 
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's one special token, which the rank file does not list.  Texts are split at it before anything else.
+MARK, MARK_ID = "<|endoftext|>", 50256
 #: Blanks that are not the single one before a word.
 ODD_BLANK = re.compile(r" (?:\s|\Z)")
 
@@ -46,6 +48,8 @@ class Encoder:
         return np.array(self.plain.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if MARK in text:
+            return np.array([MARK_ID], dtype="<u4").tobytes().join(map(self, text.split(MARK)))
         if ODD_BLANK.search(text):
             return self._bytes(text)
         if len(self.known) > self.words:
