@@ -21,13 +21,14 @@ LEAST_KNOWN = 0.2
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in a language that the labelled ones teach.
 
-    Texts that are null or have no letters go.  Without any labelled document nothing can be told, and all stay.
+    Texts that are null or have no letters go; those with too few letters to tell stay.  Without any labelled document nothing can be told, and all stay.
     """
     model = language.learn_languages(docs, "text", "lang")
     if not model.languages:
         return docs
     told = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), "text", model)
-    return told.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_KNOWN)).select("doc.*")
+    prose = (F.col("score") >= LEAST_KNOWN) | language.is_short(F.col("text"), model.n)
+    return told.where((F.col("lang_pred") != language.UNDETERMINED) & prose).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

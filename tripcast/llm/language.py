@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.texts import slices
@@ -46,21 +46,31 @@ def letter_grams(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarra
     return grams, np.minimum(begin, len(grams)), np.minimum(np.maximum(end - n + 1, begin), len(grams))
 
 
+def is_short(text: Column, n: int) -> Column:
+    """Whether a text has letters, but too few for a single n-gram."""
+    letters = F.trim(F.regexp_replace(F.lower(text), OTHER.pattern, " "))
+    return F.coalesce(text.rlike(LETTER.pattern) & (F.length(letters) + 2 < n), F.lit(False))
+
+
 @dataclass
 class LanguageFilter:
-    """``slots[i, w]`` holds bit l % 64 of word w = l // 64 for every language l with an n-gram there."""
+    """``slots[i, w]`` holds bit l % 64 of word w = l // 64 for every language l with an n-gram there.
+
+    ``usual`` is the number of the most frequent language.
+    """
 
     languages: list[str]
     n: int
     slots: np.ndarray
+    usual: int = 0
 
     @classmethod
-    def of(cls, languages: list[str], n: int, grams: np.ndarray, language: np.ndarray) -> LanguageFilter:
+    def of(cls, languages: list[str], n: int, grams: np.ndarray, language: np.ndarray, usual: int = 0) -> LanguageFilter:
         size = 1 << max(12, int(16 * len(grams)).bit_length())
         slots = np.zeros((size, (len(languages) + 63) // 64), dtype="uint64")
         for at in cls._places(grams, size):
             np.bitwise_or.at(slots, (at, language // 64), np.uint64(1) << (language % 64).astype("uint64"))
-        return cls(languages, n, slots)
+        return cls(languages, n, slots, usual)
 
     @staticmethod
     def _places(grams: np.ndarray, size: int) -> list[np.ndarray]:
@@ -68,7 +78,10 @@ class LanguageFilter:
         return [(grams * p >> shift).astype("int64") for p in PROBES]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and the share of its n-grams that the language knows."""
+        """The language of each text and the share of its n-grams that the language knows.
+
+        A text with letters but no n-gram goes to the most frequent language with share 0.
+        """
         grams, begin, end = letter_grams(texts, self.n)
         found = np.full((len(grams), self.slots.shape[1]), ~np.uint64(0))
         for at in self._places(grams, len(self.slots)):
@@ -82,7 +95,9 @@ class LanguageFilter:
             shares[l] = np.clip(((hits[end] - hits[begin]) / total - chance) / max(1 - chance, 1e-9), 0, 1)
         best = shares.argmax(axis=0) if self.languages else np.zeros(len(texts), dtype="int64")
         known = (end > begin) & bool(self.languages)
-        names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
+        best = np.where(known, best, self.usual)
+        names = [self.languages[b] if k or self.languages and t and LETTER.search(t) else UNDETERMINED
+                 for b, k, t in zip(best, known, texts)]
         return names, np.where(known, shares.max(axis=0, initial=0.0), 0.0)
 
 
@@ -118,7 +133,8 @@ def learn_languages(labelled: DataFrame, text: str, language: str, n: int = 4, d
     totals = grams.groupBy("language").agg(F.sum("n").alias("total"))
     common = grams.join(totals, "language").where(F.col("n") >= share * F.col("total")).select("language", "gram").toPandas()
     grams.unpersist()
-    return LanguageFilter.of(names, n, common["gram"].to_numpy("int64").view("uint64"), common["language"].to_numpy("int64"))
+    usual = number[max(names, key=counts.get)]
+    return LanguageFilter.of(names, n, common["gram"].to_numpy("int64").view("uint64"), common["language"].to_numpy("int64"), usual)
 
 
 def identify_languages(docs: DataFrame, text: str, model: LanguageFilter) -> DataFrame:
