@@ -5,6 +5,10 @@ function words nor one-off strings.  Each randomised subset of it keeps a
 random part of the terms; a text's entry for that subset is one hash of the
 sorted distinct terms that are left.  Thinner subsets survive larger edits, so
 the share of equal entries tells how alike two texts are.
+
+A text copied so often that its own terms are frequent has next to none in the
+lexicon.  So there are entries for random parts of all terms too, and these are
+compared where the lexicon says too little of either text.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ ORDERS = range(8)
 MASKS = (1, 7, 31, 127, 511)
 #: A subset that keeps more terms of a text than this would not survive a small edit and says nothing.
 CROWDED = 3
+#: A text with a smaller share of its terms in the lexicon is told by all of them.
+LEAST_KNOWN = 0.1
 
 
 def terms(text: Column) -> Column:
@@ -42,27 +48,35 @@ def choose_lexicon(docs: DataFrame, text: str, low: float = 0.01, high: float =
 def add_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str) -> DataFrame:
     """Add the entries of the text's fingerprint as ``name``, an array of 32-bit hashes.
 
-    The first entry covers the whole lexicon, or all terms if none is in it; the others are null where a subset keeps
-    no term or more than a few.  Equal texts have equal fingerprints; a null text counts as empty.
+    The first entry covers the whole lexicon, or all terms if too few are in it.  Then come the subsets of the lexicon,
+    all null if too few terms are in it, and those of all terms.  An entry is null where a subset keeps no term or more
+    than a few.  Equal texts have equal fingerprints; a null text counts as empty.
     """
-    known = F.expr(f"sort_array(filter(_terms, t -> t IN ({', '.join(f'{t}L' for t in lexicon) or 'null'})))")
-    rows = docs.withColumn("_terms", terms(F.coalesce(F.col(text), F.lit("")))).withColumn("_known", known)
-    whole = F.when(F.size("_known") > 0, F.hash("_known")).otherwise(F.hash(F.sort_array("_terms")))
-    rows = rows.withColumn(name, F.array(whole)).withColumn("_left", F.array(*[F.col("_known") for _ in ORDERS]))
+    known = F.expr(f"filter(_terms, t -> t IN ({', '.join(f'{t}L' for t in lexicon) or 'null'}))")
+    rows = docs.withColumn("_terms", F.sort_array(terms(F.coalesce(F.col(text), F.lit(""))))).withColumn("_known", known)
+    rows = rows.withColumn("_known", F.when(F.size("_known") >= LEAST_KNOWN * F.size("_terms"), F.col("_known"))
+                           .otherwise(F.array().cast("array<bigint>")))
+    rows = rows.withColumn(name, F.array(F.when(F.size("_known") > 0, F.hash("_known")).otherwise(F.hash("_terms"))))
     seeds = F.array(*[F.lit(i) for i in ORDERS])
-    for mask in MASKS:
-        rows = rows.withColumn("_left", F.zip_with("_left", seeds, lambda kept, seed: F.filter(
-            kept, lambda t: F.xxhash64(t, seed).bitwiseAND(mask) == 0)))
-        rows = rows.withColumn(name, F.concat(name, F.transform("_left", lambda t: F.when(F.size(t).between(1, CROWDED), F.hash(t)))))
+    for among in ("_known", "_terms"):
+        rows = rows.withColumn("_left", F.array(*[F.col(among) for _ in ORDERS]))
+        for mask in MASKS:
+            rows = rows.withColumn("_left", F.zip_with("_left", seeds, lambda kept, seed: F.filter(
+                kept, lambda t: F.xxhash64(t, seed).bitwiseAND(mask) == 0)))
+            rows = rows.withColumn(name, F.concat(name, F.transform("_left", lambda t: F.when(F.size(t).between(1, CROWDED), F.hash(t)))))
     return rows.drop("_terms", "_known", "_left")
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal entries among the subsets that say something of either text.
 
-    It is 1 for texts with the same terms in the lexicon and near 0 for unrelated ones.
+    It is 1 for texts with the same terms in the lexicon and near 0 for unrelated ones.  Subsets of all terms are compared
+    if those of the lexicon say nothing of one of the texts.
     """
-    pairs = F.zip_with(F.slice(a, 2, 1000), F.slice(b, 2, 1000), lambda x, y: F.when(
+    subsets = len(ORDERS) * len(MASKS)
+    told = [F.exists(F.slice(x, 2, subsets), lambda e: e.isNotNull()) for x in (a, b)]
+    first = F.when(told[0] & told[1], 2).otherwise(2 + subsets)
+    pairs = F.zip_with(F.slice(a, first, subsets), F.slice(b, first, subsets), lambda x, y: F.when(
         x.isNotNull() | y.isNotNull(), x.eqNullSafe(y).cast("int")))
     told = F.filter(pairs, lambda p: p.isNotNull())
     share = F.aggregate(told, F.lit(0), lambda n, p: n + p) / F.size(told)
