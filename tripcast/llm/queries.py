@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import (fingerprints, frequency_filter, language, mixing, near_duplicates, nearest, neighbours, packing,
-                          passages, secrets, sharding)
+from tripcast.llm import (frequency_filter, importance, language, mixing, near_duplicates, nearest, packing, passages, repeats,
+                          secrets, sharding)
 from tripcast.llm.texts import staged, word_count
 
 
@@ -69,28 +69,6 @@ def find_document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(strong), 256).alias("base_sha256"), written("secrets").alias("spans"))
 
 
-def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprint every document and a copy whose last quarter comes from the next document, and compare them.
-
-    The comparison shows how well a fingerprint survives an edit and how rarely it links unrelated texts.
-    """
-    docs = read(spark, base).select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    lexicon = fingerprints.choose_lexicon(docs, "text")
-    docs = fingerprints.add_fingerprint(docs, "text", lexicon, "entries").withColumn("tie", F.xxhash64("text"))
-    docs = neighbours.with_next(docs, "doc_id", "tie")
-    size = F.length("text")
-    tail = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - tail), F.substring(F.col("next.text"), F.lit(1), tail))
-    docs = docs.select("doc_id", size.cast("bigint").alias("n_chars"), edited.alias("edited"), "entries",
-                       F.col("next.entries").alias("next_entries"))
-    docs = fingerprints.add_fingerprint(docs, "edited", lexicon, "edited_entries")
-    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       fingerprints.printable("entries").alias("fingerprint"),
-                       fingerprints.printable("edited_entries").alias("edited_fingerprint"),
-                       fingerprints.likeness("entries", "edited_entries").alias("near_edited"),
-                       fingerprints.likeness("entries", "next_entries").alias("near_next"))
-
-
 def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
     vectors = read(spark, base, "embeddings").select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("x"))
@@ -117,3 +95,14 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document once strings of 50 bytes from earlier documents are cut, as a checksum."""
     cut = passages.remove_repeats(read(spark, base), "doc_id", "text", length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resample_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more, those whose words are most typical of the benchmark first."""
+    return importance.resample(read(spark, base), "doc_id", "text", read(spark, base, "benchmark"), "text", percent=10)
+
+
+def remove_repeated_word_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document once runs of 13 words from earlier documents are cut, as a checksum."""
+    cut = repeats.remove_repeated_words(read(spark, base), "doc_id", "text", length=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

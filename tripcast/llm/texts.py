@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.session import run_folder
 
@@ -48,3 +51,28 @@ def word_hashes(text: Column) -> Column:
 def hashed_words(text: Column) -> Column:
     """64-bit hashes of the words in order; white space at either end leaves none."""
     return F.array_remove(F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
+
+def with_found(docs: DataFrame, text: Column, name: str, fields: str,
+               start: Callable[[], Callable[[list[bytes]], dict[str, pa.Array]]], limit: int = 2_000_000) -> DataFrame:
+    """Add what a search finds in each text as the struct ``name`` of ``fields``; all other columns pass unchanged.
+
+    ``start`` is called once a task and returns the search: from about ``limit`` bytes of UTF-8 texts, a null one being
+    empty, to one Arrow array for each field.
+    """
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != name]).alias("doc"), text.cast("binary").alias("text"))
+    found = T.StructType.fromDDL(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = start()
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(1).to_pylist()]
+            turn = np.cumsum([len(t) for t in texts]) // limit
+            edges = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(texts)]
+            for a, b in zip(edges, edges[1:]):
+                if a < b:
+                    arrays = search(texts[a:b])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *arrays.values()], names=["doc", *arrays])
+
+    out = rows.mapInArrow(run, T.StructType([rows.schema["doc"], *found.fields]))
+    return out.select("doc.*", F.struct(*found.names).alias(name))
