@@ -11,11 +11,9 @@ from tripcast.sources.scans import read_scans_csv, scan_lines
 
 def test_ingest_writes_clean_and_quarantine(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
-    out = str(tmp_path / "ingest")
-    for _ in range(2):  # a rerun replaces the earlier output
-        paths = I.ingest(spark, base, out)
-    clean = I.read_clean(spark, paths["clean"])
-    quarantine = I.read_quarantine(spark, paths["quarantine"])
+    for _ in range(2):  # a rerun replaces the earlier version
+        tables = I.ingest(spark, base, str(tmp_path / "ingest"))
+    clean, quarantine = tables["clean"], tables["quarantine"]
     lines = scan_lines(spark, base)
     assert clean.count() + quarantine.count() == lines.count()
     assert clean.join(quarantine, ["split", "line_id"]).count() == 0

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import features as X
 from tripcast.plans import _load
+from tripcast.session import run_folder
+from tripcast.sources.publish import publish
 
 VISIT_COLUMNS = ["trip_type", "weekday", "scan_count", "department_description"]
 ITEM_COLUMNS = ["trip_type", "scan_count", "department_description", "fineline_number", "upc"]
 
 
-def build_visit_table(spark: SparkSession, base: str) -> DataFrame:
-    return X.build_visit_table(_load.lines(spark, base, by_visit=True, columns=VISIT_COLUMNS))
+def build_visit_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One row per visit with units, label, day and line counts per shared department, published per export.
+
+    Here and in the other jobs that publish, ``out`` is the folder to publish in; without one, a new folder under the
+    session's checkpoint folder is taken.  The rows returned are read back from there.
+    """
+    table = X.build_visit_table(_load.lines(spark, base, by_visit=True, columns=VISIT_COLUMNS))
+    return publish(out or run_folder(spark, "visit_table"), {"visits": table}, ("split",))["visits"]
 
 
 def fineline_bag(spark: SparkSession, base: str) -> DataFrame:
@@ -24,9 +32,12 @@ def product_cross_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return X.cross_vocabulary(_load.lines(spark, base, codes=True))
 
 
-def product_cross_bag(spark: SparkSession, base: str) -> DataFrame:
+def product_cross_bag(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lines per visit and department-company cross; publishes the coded vocabulary, then the counts of each export."""
     coded = _load.lines(spark, base, by_visit=True, codes=True, columns=["department_description"])
-    return X.product_cross_bag(coded, X.cross_vocabulary(coded))
+    out = out or run_folder(spark, "product_crosses")
+    vocabulary = publish(f"{out}/vocabulary", {"crosses": X.cross_vocabulary(coded)})["crosses"]
+    return publish(f"{out}/bags", {"bags": X.product_cross_bag(coded, vocabulary)}, ("split",))["bags"]
 
 
 def bulk_items(spark: SparkSession, base: str) -> DataFrame:
@@ -38,13 +49,17 @@ def class_staples(spark: SparkSession, base: str) -> DataFrame:
     return X.class_staples(_load.only(coded, "train"), X.bulk_items(coded))
 
 
-def class_affinity_features(spark: SparkSession, base: str) -> DataFrame:
-    return X.class_affinity_job(_load.lines(spark, base, by_visit=True, codes=True, columns=ITEM_COLUMNS))
+def class_affinity_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How well each visit fits each class's staple items; publishes one block per item field and export."""
+    scores = X.class_affinity_job(_load.lines(spark, base, by_visit=True, codes=True, columns=ITEM_COLUMNS))
+    return publish(out or run_folder(spark, "class_affinity"), {"scores": scores}, ("item_field", "split"))["scores"]
 
 
-def exclusive_item_features(spark: SparkSession, base: str) -> DataFrame:
+def exclusive_item_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Net units of items that one class alone buys; publishes one block per item field and export."""
     coded = _load.lines(spark, base, by_visit=True, codes=True, columns=ITEM_COLUMNS)
-    return X.exclusive_item_features(coded, X.exclusive_item_list(_load.only(coded, "train")))
+    units = X.exclusive_item_features(coded, X.exclusive_item_list(_load.only(coded, "train")))
+    return publish(out or run_folder(spark, "exclusive_items"), {"units": units}, ("item_field", "split"))["units"]
 
 
 def department_shares(spark: SparkSession, base: str) -> DataFrame:

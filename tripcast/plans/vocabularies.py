@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripcast.operators import vocab as V
 from tripcast.plans import _load
 from tripcast.plans.summaries import ITEM_FIELDS
+from tripcast.session import run_folder
+from tripcast.sources.publish import publish
 
 DEPT_COMPANY = {"department": "department_description", "company": "company_code"}
 
@@ -25,10 +27,13 @@ def vocab_drift(spark: SparkSession, base: str) -> DataFrame:
     return V.vocab_drift(_load.lines(spark, base, codes=True), fields)
 
 
-def align_test_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+def align_test_vocabulary(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lines whose department and company occur in both exports, published with a report of the values that don't."""
     coded = _load.lines(spark, base, codes=True, columns=["department_description"])
     kept = V.align_vocab(coded, ["department_description", "company_code"])
-    return kept.select("split", "line_id", "visit_number", "department_description", "company_code")
+    kept = kept.select("split", "line_id", "visit_number", "department_description", "company_code")
+    tables = {"drift": V.vocab_drift(coded, DEPT_COMPANY), "lines": kept}
+    return publish(out or run_folder(spark, "aligned_scans"), tables, ("split",))["lines"]
 
 
 def alignment_drift_report(spark: SparkSession, base: str) -> DataFrame:

@@ -126,15 +126,3 @@ def read_trip_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def read_department_codes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table_path(base, "department_codes"), DEPARTMENT_CODES_SCHEMA)
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Write a table; CSV output carries a header row.  Overwrite makes reruns replace partial output."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.format(fmt).save(path)
-    return path
