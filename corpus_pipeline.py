@@ -51,9 +51,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that the sources weigh 3, 1, 2 in turn; a document may come up to twice."""
-    rows = docs.withColumn("_size", word_count(F.col("text")))
-    mixed = mixing.mix_sources(rows, "source", "_size", weights=(3, 1, 2), budget=1.5, cap=2)
-    return mixing.mixed_texts(mixed, "text", "_size").withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("doc"), "source", "text", word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix_sources(rows, "source", "size", weights=(3, 1, 2), budget=1.5, cap=2)
+    texts = mixing.mixed_texts(mixed, "text", "size")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return texts.select(*[changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
