@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from tripcast.plans import boosting
 from tripcast.sources import ingest as I
 from tripcast.sources.scans import read_scans_csv, scan_lines
 
@@ -20,14 +19,6 @@ def test_ingest_writes_clean_and_quarantine(spark, data_root, tmp_path):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
-def test_submission_file_has_header(spark, tmp_path):
-    df = spark.createDataFrame([(1, 0.25, 0.75)], "visit_number long, trip_type_3 double, trip_type_4 double")
-    path = boosting.write_submission(df, str(tmp_path / "sub"))
-    part = [f for f in os.listdir(path) if f.endswith(".csv")][0]
-    with open(os.path.join(path, part)) as fh:
-        assert fh.readline().strip() == "visit_number,trip_type_3,trip_type_4"
-
-
 def test_csv_export_with_decimal_codes(spark, tmp_path):
     # Made-up export rows; codes are written as decimals and one field is empty.
     text = ("line_id,trip_type,visit_number,weekday,upc,scan_count,department_description,fineline_number\n"

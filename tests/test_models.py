@@ -61,8 +61,9 @@ def test_linear_discriminant_matches_numpy(spark, sf001):
 
 def test_boosted_model_beats_prior_and_rescoring_is_stable(spark, sf001):
     params = GB.BoosterParams(rounds=8, patience=3, depth=3)
-    booster, feats, _ = boosting.train(spark, sf001, params)
-    holdout = feats.where((F.col("split") == "train") & (F.col("part") == "holdout")).select(
+    model, labelled = boosting.train(spark, sf001, params)
+    booster = model.booster
+    holdout = labelled.where(F.col("part") == "holdout").select(
         "visit_number", "trip_type", "x")
     first = GB.predict(booster, holdout).persist()
     _check_probabilities(first)

@@ -50,8 +50,10 @@ def shared_values(lines: DataFrame, col: str) -> DataFrame:
             .agg(F.countDistinct("split").alias("_s")).where(F.col("_s") == 2).select(col))
 
 
-def build_visit_table(lines: DataFrame) -> DataFrame:
-    """One row per visit: units, label, day, and line counts of shared departments.
+def build_visit_table(lines: DataFrame, departments: list[str] | None = None) -> DataFrame:
+    """One row per visit: units, label, day, and line counts of departments.
+
+    The departments are those that both exports share, or the ones given.
 
     ``lines`` should be partitioned by (split, visit_number) so that the two
     per-visit aggregations and their join need no further shuffle.
@@ -63,9 +65,11 @@ def build_visit_table(lines: DataFrame) -> DataFrame:
         F.min_by(day_index(canonical_weekday(F.col("weekday"))), F.col("line_id")).alias("weekday_index"))
     head = head.select("split", "visit_number", "trip_type", "purchase", "refund",
                        day_name(F.col("weekday_index")).alias("weekday"), "weekday_index")
-    shared = shared_values(lines, "department_description")
-    dept = (lines.join(shared, "department_description", "left_semi")
-            .groupBy("split", "visit_number", "department_description").agg(F.count(F.lit(1)).alias("lines")))
+    if departments is None:
+        listed = lines.join(shared_values(lines, "department_description"), "department_description", "left_semi")
+    else:
+        listed = lines.where(F.col("department_description").isin(departments))
+    dept = (listed.groupBy("split", "visit_number", "department_description").agg(F.count(F.lit(1)).alias("lines")))
     bags = dept.groupBy("split", "visit_number").agg(F.sort_array(F.collect_list(
         F.struct(F.col("department_description").alias("department"), F.col("lines")))).alias("department_lines"))
     out = head.join(bags, ["split", "visit_number"], "left")
