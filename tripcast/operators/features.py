@@ -17,6 +17,7 @@ from tripcast.functions.classes import TRIP_CLASSES
 from tripcast.functions.items import explode_items
 from tripcast.functions.quantities import bigint_sum, purchase, refund
 from tripcast.functions.weekday import canonical_weekday, day_index, day_name
+from tripcast.session import checkpoint_root
 
 AFFINITY_FIELDS = {
     "department_description": "department_description",
@@ -89,7 +90,9 @@ def cross_vocabulary(coded: DataFrame, buckets: int | None = None) -> DataFrame:
     """Department_company crosses coded by their lowest labelled line_id."""
     from tripcast.operators import ranking
     train = coded.where(F.col("split") == "train").select("line_id", _cross().alias("cross"))
-    first = train.groupBy("cross").agg(F.min("line_id").alias("first_line_id"))
+    # Few against the lines; written down once, as bounds, bucket sizes and ranks each read them.
+    checkpoint_root(coded.sparkSession)
+    first = train.groupBy("cross").agg(F.min("line_id").alias("first_line_id")).checkpoint()
     bucket = ranking.quantile_bucket(first, "first_line_id", buckets)
     ranked = ranking.ranked(first, [], ["first_line_id"], bucket)
     return ranked.select("cross", "first_line_id", (F.col("rank") - 1).cast("int").alias("cross_code"))

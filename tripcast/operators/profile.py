@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import barcodes as B
 from tripcast.functions.quantities import bigint_sum, purchase
-from tripcast.functions.weekday import canonical_weekday, day_index, day_name
-from tripcast.operators import ranking
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -157,27 +155,6 @@ def fineline_department_conflicts(lines: DataFrame) -> DataFrame:
         .where(F.size("departments") > 1))
 
 
-def weekday_runs(lines: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Runs of equal day in visit-number order over both exports.
-
-    lag() and the run numbering are computed per visit-number range and
-    stitched across range edges, so no task holds the whole order.
-    """
-    visits = (lines.groupBy("visit_number")
-              .agg(F.min_by(day_index(canonical_weekday(F.col("weekday"))), F.col("line_id")).alias("_di"))
-              .where(F.col("_di").isNotNull())
-              .select("visit_number", day_name(F.col("_di")).alias("weekday")))
-    bucket = ranking.quantile_bucket(visits, "visit_number", buckets)
-    with_prev = ranking.previous_value(visits, "visit_number", "weekday", bucket, "_prev")
-    starts = with_prev.withColumn(
-        "_start", (F.col("_prev").isNull() | (F.col("_prev") != F.col("weekday"))).cast("int"))
-    numbered = ranking.running_sums(starts, [], ["visit_number"], bucket, ["_start"])
-    return (numbered.groupBy(F.col("_start_cum").alias("run_number"))
-            .agg(F.first("weekday").alias("weekday"), F.min("visit_number").alias("first_visit"),
-                 F.max("visit_number").alias("last_visit"), F.count(F.lit(1)).alias("visits"))
-            .select(F.col("run_number").cast("bigint"), "weekday", "first_visit", "last_visit", "visits"))
-
-
 def class_outlier_visits(train_lines: DataFrame) -> DataFrame:
     """Visits lacking the department carried by most visits of their class (ties: smallest name)."""
     visit_class = train_lines.groupBy("visit_number").agg(F.min("trip_type").alias("trip_type"))

@@ -164,3 +164,22 @@ def visit_features(spark: SparkSession, base: str) -> DataFrame:
     narrow = table.select("split", "visit_number", "trip_type", "purchase", "refund",
                           *R.weekday_indicators(F.col("weekday")))
     return narrow.join(bag, ["split", "visit_number"])
+
+
+def second_stage_features(spark: SparkSession, base: str) -> DataFrame:
+    """An earlier model's class probabilities beside the class rates of each visit's finelines, to train a second model.
+
+    A visit that only the labelled export or only the stored scores have stays, with zeros for the other side.
+    """
+    from tripcast.functions.classes import TRIP_CLASSES, score_columns
+    from tripcast.sources.scans import read_trip_scores
+
+    lines = _load.train_lines(spark, base, by_visit=True, columns=["trip_type", "fineline_number"])
+    labels = lines.groupBy("visit_number").agg(F.min("trip_type").alias("trip_type"))
+    rates = X.fineline_class_rates(lines, X.fineline_rates(lines)).select("visit_number", "rates")
+    scores = read_trip_scores(spark, base).groupBy("visit_number").agg(*[F.first(c).alias(c) for c in score_columns()])
+    scores = scores.select("visit_number", F.lit(True).alias("scored"), F.array(*score_columns()).alias("probabilities"))
+    zeros = F.array(*[F.lit(0.0)] * len(TRIP_CLASSES))
+    return labels.join(rates, "visit_number").join(scores, "visit_number", "full_outer").select(
+        "visit_number", "trip_type", F.coalesce("scored", F.lit(False)).alias("scored"),
+        F.coalesce("probabilities", zeros).alias("probabilities"), F.coalesce("rates", zeros).alias("fineline_rates"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripcast.operators import calendar as C
 from tripcast.operators import profile as P
 from tripcast.plans import _load
 from tripcast.plans.summaries import visit_measures
@@ -65,7 +66,7 @@ def fineline_department_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekday_runs(spark: SparkSession, base: str) -> DataFrame:
-    return P.weekday_runs(_load.lines(spark, base, columns=["weekday"]))
+    return C.weekday_runs(raw_scans(spark, base))
 
 
 def class_outlier_visits(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import aggregates as A
+from tripcast.operators import baskets as B
+from tripcast.operators import calendar as C
 from tripcast.plans import _load
+from tripcast.session import run_folder
+from tripcast.sources.publish import publish
+from tripcast.sources.scans import raw_scans
 
 ITEM_FIELDS = {"department_description": "department_description", "fineline_number": "fineline_number",
                "company_code": "company_code", "product_code": "product_code"}
@@ -67,3 +72,23 @@ def class_department_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 def class_department_presence(spark: SparkSession, base: str) -> DataFrame:
     return A.class_department_presence(_load.train_lines(spark, base))
+
+
+def daily_department_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and units per calendar day and department; the days come from the order of visits and their weekdays."""
+    lines = _load.lines(spark, base, by_visit=True, columns=["scan_count", "department_description"])
+    return C.daily_department_sales(lines, C.weekday_runs(raw_scans(spark, base)))
+
+
+def item_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One row per barcode with its codes, usual department and fineline, reach and sales; published in ``out``."""
+    lines = _load.lines(spark, base, columns=["upc", "scan_count", "department_description", "fineline_number"])
+    return publish(out or run_folder(spark, "item_catalogue"), {"items": B.item_catalogue(lines)})["items"]
+
+
+def frequent_fineline_rules(spark: SparkSession, base: str, support: str = "0.01", confidence: str = "0.5") -> DataFrame:
+    """Which finelines are bought together: association rules over the baskets of both exports."""
+    baskets = B.fineline_baskets(raw_scans(spark, base))
+    work = run_folder(spark, "fineline_rules")
+    sets, total = B.frequent_sets(publish(f"{work}/baskets", {"baskets": baskets})["baskets"], support)
+    return B.rules(publish(f"{work}/sets", {"sets": sets})["sets"], total, confidence)
