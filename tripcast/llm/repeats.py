@@ -33,7 +33,7 @@ class WordHashes(dict):
     """64-bit hash of each word, computed once; emptied when it has grown too large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -95,26 +95,31 @@ def stretches(words: np.ndarray, owner: np.ndarray, length: int, crowded: list[n
 def repeated(word: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Which of the suffixes at ``starts`` have their first ``length`` words in common with one of smaller ``order``.
 
-    The tree grows a level at a time: suffixes below one node share their words so far.  Nodes that hold suffixes of
+    The tree grows downwards: suffixes below one node share their words so far.  Nodes that hold suffixes of
     one ``order`` only can't lead to a repeat and are cut off.
     """
     again = np.zeros(len(starts), dtype=bool)
-    alive, node = np.arange(len(starts)), np.zeros(len(starts), dtype="int64")
+    alive, node, nodes, depth = np.arange(len(starts)), np.zeros(len(starts), dtype="int64"), 1, 0
     symbols = int(word.max(initial=0)) + 1
     least = order
-    for depth in range(length):
-        child = node * symbols + word[starts[alive] + depth]
-        by = np.argsort(child, kind="stable")
+    while depth < length and len(alive):
+        # Branches grow by as many words at once as one number can tell apart.
+        child, nodes = node * symbols + word[starts[alive] + depth], nodes * symbols
+        depth += 1
+        while depth < length and nodes * symbols < 1 << 62:
+            child, nodes = child * symbols + word[starts[alive] + depth], nodes * symbols
+            depth += 1
+        by = np.argsort(child)
         child, alive = child[by], alive[by]
-        first = np.flatnonzero(np.r_[True, child[1:] != child[:-1]][:len(child)])
-        if not len(first):
-            return again
+        first = np.flatnonzero(np.r_[True, child[1:] != child[:-1]])
         size = np.diff(np.r_[first, len(child)])
         orders = order[alive]
         low, high = np.minimum.reduceat(orders, first), np.maximum.reduceat(orders, first)
-        kept = np.repeat(low != high, size)
-        node, alive, least = np.repeat(np.arange(len(first)), size)[kept], alive[kept], np.repeat(low, size)[kept]
-    again[alive] = order[alive] > least
+        several = low != high
+        kept = np.repeat(several, size)
+        nodes = int(several.sum())
+        node, alive, least = np.repeat(np.arange(nodes), size[several]), alive[kept], np.repeat(low[several], size[several])
+    again[alive] = order[alive] > least[:len(alive)]
     return again
 
 
@@ -127,7 +132,7 @@ def crowded_prefixes(rows: DataFrame, length: int, most: int) -> list[np.ndarray
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, found = WordHashes(), np.zeros((len(sizes), buckets), dtype="int64")
         for batch in batches:
-            for part in slices(batch, "text", 4_000_000):
+            for part in slices(batch, "text", 3_000_000):
                 texts = [t.split() for t in part["text"]]
                 words = hashes.of([w for t in texts for w in t])
                 if len(words) < length:
@@ -166,7 +171,7 @@ def repeated_runs(rows: DataFrame, length: int, most: int) -> DataFrame:
         """What each part must compare; within a slice only the first text sends a stretch that several hold."""
         hashes, turn = WordHashes(), 0
         for batch in batches:
-            for part in slices(batch, "text", 8_000_000):
+            for part in slices(batch, "text", 3_000_000):
                 texts = [t.split() for t in part["text"]]
                 words = [w for t in texts for w in t]
                 count = np.array([len(t) for t in texts])
@@ -235,7 +240,7 @@ def remove_repeated_words(docs: DataFrame, key: str, text: str, length: int = 13
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in slices(batch, "text", 8_000_000):
+            for part in slices(batch, "text", 3_000_000):
                 kept, total, removed = [], [], []
                 for t, starts, sizes in zip(part["text"], part["start"], part["words"]):
                     words = t.split()
