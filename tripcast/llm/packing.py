@@ -15,13 +15,11 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.texts import slices
-
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The vocabulary's one special token, which the rank file does not list.  Texts are split at it before anything else.
@@ -37,7 +35,7 @@ class Encoder:
     are encoded once each and looked up after that.
     """
 
-    def __init__(self, ranks: bytes, words: int = 200_000):
+    def __init__(self, ranks: bytes, words: int = 50_000):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -101,7 +99,7 @@ def balance(lengths: list[int], capacity: int, linear: float, quadratic: float)
 
 
 def pack(docs: DataFrame, key: str, text: str, ranks: bytes, end: int, capacity: int = 2048,
-         linear: float = 1.0, quadratic: float = 1 / 2048, group: int = 4_000_000) -> DataFrame:
+         linear: float = 1.0, quadratic: float = 1 / 2048, group: int = 1_000_000) -> DataFrame:
     """One row per piece: the key, ``start`` and ``length`` in the document's tokens, ``tokens`` (the ids as
     little-endian 32-bit bytes), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
 
@@ -112,33 +110,33 @@ def pack(docs: DataFrame, key: str, text: str, ranks: bytes, end: int, capacity:
     parts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[bytes]]]:
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
         encode: Callable[[str], bytes] = Encoder(ranks)
         close = np.array([end], dtype="<u4").tobytes()
         keys, ids, held = [], [], 0
         for batch in batches:
-            for part in slices(batch, "text"):
-                for k, t in zip(part["key"], part["text"]):
-                    keys.append(None if pd.isna(k) else k)
-                    ids.append(encode(t) + close)
-                    held += len(t)
-                    if held >= group:
-                        yield keys, ids
-                        keys, ids, held = [], [], 0
+            # One text at a time leaves Arrow's memory, so only the ids of a group are held.
+            for k, t in zip(*batch.columns):
+                t = t.as_py()
+                keys.append(k)
+                ids.append(encode(t) + close)
+                held += len(t)
+                if held >= group:
+                    yield pa.array(keys, keys[0].type), ids
+                    keys, ids, held = [], [], 0
         if keys:
-            yield keys, ids
+            yield pa.array(keys, keys[0].type), ids
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
         for keys, ids in groups(batches):
             pieces = balance([len(b) // 4 for b in ids], capacity, linear, quadratic)
-            yield pd.DataFrame({
-                "key": pd.Series([keys[d] for d, *_ in pieces], dtype="object"),
-                "start": [s for _, s, *_ in pieces], "length": [n for _, _, n, *_ in pieces],
-                "tokens": [ids[d][4 * s:4 * (s + n)] for d, s, n, *_ in pieces],
-                "doc_tokens": [len(ids[d]) // 4 for d, *_ in pieces],
-                "sequence_id": [first + q for *_, q, _ in pieces], "offset": [o for *_, o in pieces]})
-            first += 1 + max(q for *_, q, _ in pieces)
+            doc, start, length, sequence, offset = (list(c) for c in zip(*pieces))
+            tokens = [ids[d][4 * s:4 * (s + n)] for d, s, n in zip(doc, start, length)]
+            yield pa.RecordBatch.from_pydict({
+                "key": keys.take(pa.array(doc)), "start": start, "length": length, "tokens": tokens,
+                "doc_tokens": [len(ids[d]) // 4 for d in doc], "sequence_id": [first + q for q in sequence], "offset": offset})
+            first += 1 + max(sequence)
 
     schema = f"key {kind}, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return parts.mapInPandas(run, schema).withColumnRenamed("key", key)
+    return parts.mapInArrow(run, schema).withColumnRenamed("key", key)
