@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import barcodes as B
 from tripcast.functions.quantities import bigint_sum, purchase
+from tripcast.operators import ranking
+from tripcast.session import checkpoint_root
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -59,16 +61,35 @@ def approx_column_cardinalities(raw: DataFrame, columns: list[str], rsd: float =
     return long.where(~((F.col("split") == "test") & (F.col("column_name") == "trip_type")))
 
 
+def exact_quantiles(values: DataFrame, groups: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of each group, interpolated between the two closest rows; nulls do not count.
+
+    Rows are reduced to counts of values and ranked in ranges, so no task holds all values of a group.  Groups without
+    a value are left out.
+    """
+    checkpoint_root(values.sparkSession)
+    counts = values.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    upto = ranking.running_sums(counts, groups, [value], ranking.quantile_bucket(counts, value), ["n"])
+    upto = upto.join(F.broadcast(counts.groupBy(*groups).agg(F.sum("n").alias("total"))), groups)
+    place = {name: (F.col("total") - 1) * F.lit(share) for name, share in shares.items()}
+    ends = [F.min(F.when(F.col("n_cum") > side(at), F.col(value))).alias(f"{name}_{end}")
+            for name, at in place.items() for end, side in (("low", F.floor), ("high", F.ceil))]
+    found = upto.groupBy(*groups, "total").agg(*ends)
+    between = lambda name, at: F.col(f"{name}_low") + (F.col(f"{name}_high") - F.col(f"{name}_low")) * (at - F.floor(at))
+    return found.select(*groups, *[between(name, at).alias(name) for name, at in place.items()])
+
+
 def numeric_summary(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per split and column."""
     long = lines.select("split", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
     long = long.where(~((F.col("split") == "test") & (F.col("column_name") == "trip_type")))
-    v = F.col("v")
-    return long.groupBy("split", "column_name").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.5).alias("q2"),
-        F.percentile(v, 0.75).alias("q3"), F.max(v).alias("max"))
+    v, groups = F.col("v"), ["split", "column_name"]
+    moments = long.groupBy(*groups).agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                                        F.min(v).alias("min"), F.max(v).alias("max"))
+    # One row for each split and column.
+    quartiles = F.broadcast(exact_quantiles(long, groups, "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}))
+    return moments.join(quartiles, groups, "left").select(*groups, "count", "mean", "std", "min", "q1", "q2", "q3", "max")
 
 
 def missing_profile(lines: DataFrame, columns: list[str]) -> DataFrame:
