@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.texts import slices, staged
 
-GRAM = 24
+#: Bytes of the grams among which anchors are chosen, 16 to 24.  Shorter ones give fewer anchors, which more strings share.
+GRAM = 20
 #: Turns in which a task sorts its suffixes, to bound its memory.
 TURNS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +44,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     eight = four[:-4] * MIX + four[4:]
     eight ^= eight >> np.uint64(31)
     grams = len(data) - GRAM + 1
-    h = (eight[:grams] * MIX + eight[8:8 + grams]) * MIX + eight[16:16 + grams]
+    h = (eight[:grams] * MIX + eight[8:8 + grams]) * MIX + eight[GRAM - 8:GRAM - 8 + grams]
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(32)
     low = (h & ~np.uint64(0xFFFFFFFF)) | np.arange(grams, dtype="uint64")
