@@ -4,11 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tripcast.functions.classes import TRIP_CLASSES
 from tripcast.operators import boosting as GB
 from tripcast.operators import discriminant as D
 from tripcast.operators import metrics as MT
+from tripcast.operators import models as M
+from tripcast.operators.vectors import label_column
 from tripcast.plans import boosting, models
 
 
@@ -126,3 +130,15 @@ def test_compare_feature_variants_small_settings(spark, sf001):
                                           resamplers=["none", "smote", "tomek", "oversample"]).collect()
     assert len(out) == 8
     assert all(0 <= r["mean_accuracy"] <= 1 and r["std_accuracy"] >= 0 for r in out)
+
+
+def test_a_forest_does_not_depend_on_partitions(spark):
+    noise = F.array(*[(F.pmod(F.xxhash64("visit_number", F.lit(i)), F.lit(50))).cast("double") for i in range(6)])
+    rows = spark.range(600).withColumnRenamed("id", "visit_number")
+    rows = rows.withColumn("trip_type", F.when(F.col("visit_number") % 3 == 0, TRIP_CLASSES[0]).otherwise(TRIP_CLASSES[1]))
+    rows = rows.withColumn("label", label_column(F.col("trip_type"))).withColumn("features", array_to_vector(noise))
+    found = []
+    for partitions in (3, 40):
+        _, out = M.fit_and_score(M.random_forest(5, 4), rows.repartition(partitions), rows)
+        found.append(sorted((r["visit_number"], r["probabilities"]) for r in out.collect()))
+    assert found[0] == found[1]
