@@ -62,7 +62,7 @@ def test_features_are_written_down_once(spark, sf001):
 
 def test_blocks_of_visits_do_not_change_the_trees(spark, monkeypatch):
     n = F.col("id")
-    data = spark.range(400).select("id", F.array((n % 5).cast("double"), (n % 3 - 1).cast("double")).alias("x"), (n % 5 % 2).cast("int").alias("label"),
+    data = spark.range(400).select("id", F.array((n % 5).cast("double"), (n % 3 - 1).cast("double")).alias("x"), (n % 5 > 1).cast("int").alias("label"),
                                    F.array(n % 4 != 0).alias("train_in"), F.when(n % 4 == 0, 0).alias("valid_of"))
     params = GB.BoosterParams(rounds=3, depth=2)
 
