@@ -28,3 +28,10 @@ def test_scan_prunes_columns(spark, sf001):
 def test_affinity_join_count_does_not_grow_with_classes(spark, sf001):
     plan = _plan(features.class_affinity_features(spark, sf001))
     assert plan.count("Join") <= 8
+
+
+def test_training_table_is_worked_out_once(spark, sf001):
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    plan = _plan(features.training_table(spark, sf001))
+    assert "Exchange" not in plan and "Join" not in plan
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
